@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.config import AS_OF, DEFAULT_POLICY, Policy
+from leadflow.operators import drain
 from leadflow.operators import eligibility as elig
+from leadflow.sources.export import latest_items
 from leadflow.sources.tables import Tables
 
 LEAD_COLUMNS = ["platform_domain", "email", "merchant_name", "estimated_sales_yearly", "klaviyo_installed_at"]
@@ -79,3 +81,53 @@ def suppressed_addresses(spark: SparkSession, root: str) -> DataFrame:
 def failed_but_ready(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     t = Tables(spark, root)
     return elig.failed_but_ready(_ready(t, now, policy), t.state, now)
+
+
+# ---------------------------------------------------------------- drain
+
+def _latest(t: Tables) -> DataFrame:
+    return latest_items(t.pages)
+
+
+def classify_drain(spark: SparkSession, root: str, now: datetime = AS_OF, order: str = "live") -> DataFrame:
+    out = drain.classify_drain(_latest(Tables(spark, root)), now, order)
+    return out.select("id", "email", "campaign_id", "should_drain", "reason", "rule", "auto_reply")
+
+
+def classify_drain_variants(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return drain.classify_drain_variants(_latest(Tables(spark, root)), now)
+
+
+def score_auto_replies(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return drain.score_auto_replies(_latest(Tables(spark, root)), now).select("id", "score", "should_drain", "reason")
+
+
+def compare_classifiers(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return drain.compare_classifiers(_latest(Tables(spark, root)), now)
+
+
+def drain_summary(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return drain.drain_summary(drain.classify_drain(_latest(Tables(spark, root)), now))
+
+
+def due_for_check(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return drain.due_for_check(_latest(t), t.state, now)
+
+
+def explain_drain_queue(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return drain.explain_drain_queue(t.state, t.campaigns, now)
+
+
+def queue_positions(spark: SparkSession, root: str, now: datetime = AS_OF, batch: int = 1000) -> DataFrame:
+    t = Tables(spark, root)
+    return drain.queue_positions(t.state, t.campaigns, now, batch)
+
+
+def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    return drain.reply_latency(_latest(Tables(spark, root)))
+
+
+def engagement_by_status(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return drain.engagement_by_status(_latest(Tables(spark, root)), now)
