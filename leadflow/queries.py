@@ -12,11 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadflow.config import AS_OF, DEFAULT_POLICY, Policy
-from leadflow.operators import drain
+from leadflow.functions.columns import ts_lit
+from leadflow.operators import drain, errors, inventory, reconcile, reports, responses, text, validation, verification
 from leadflow.operators import eligibility as elig
-from leadflow.sources.export import latest_items
+from leadflow.sources.export import ITEM_FIELDS, flatten_pages, ingest_pages, latest_items
 from leadflow.sources.tables import Tables
 
 LEAD_COLUMNS = ["platform_domain", "email", "merchant_name", "estimated_sales_yearly", "klaviyo_installed_at"]
@@ -131,3 +133,293 @@ def reply_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_by_status(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     return drain.engagement_by_status(_latest(Tables(spark, root)), now)
+
+
+# ---------------------------------------------------------------- validation
+
+def validate_addresses(spark: SparkSession, root: str, allow_catch_all: bool = True, allow_risky: bool = False) -> DataFrame:
+    t = Tables(spark, root)
+    out = validation.validate_addresses(t.leads, t.domain_facts, allow_catch_all, allow_risky)
+    return out.select("platform_domain", "address", "status", "reason", "should_send")
+
+
+def assess_address_risk(spark: SparkSession, root: str, allow_catch_all: bool = True, allow_risky: bool = False) -> DataFrame:
+    t = Tables(spark, root)
+    out = validation.assess_address_risk(t.leads, t.domain_facts, allow_catch_all, allow_risky)
+    return out.select("platform_domain", "address", "disposable", "role", "suspicious", "free", "domain_ok", "status",
+                      "should_send")
+
+
+# ---------------------------------------------------------------- verification
+
+def normalise_verdicts(spark: SparkSession, root: str, delete_risky: bool = False, no_result_at: int = 2) -> DataFrame:
+    t = Tables(spark, root)
+    out = verification.normalise_verdicts(t.verdicts, t.state, delete_risky, no_result_at)
+    return out.select("email", "lead_id", "ts", "verdict", "credits", "delete")
+
+
+def stale_verifications(spark: SparkSession, root: str, now: datetime = AS_OF, k: int = 100) -> DataFrame:
+    out = verification.stale_verifications(Tables(spark, root).state, now, k)
+    return out.select("rank", "email", "lead_id", "verification_triggered_at", "verification_attempts")
+
+
+def deletion_queue(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
+    out = verification.deletion_queue(Tables(spark, root).state, k)
+    return out.select("rank", "email", "lead_id", "deletion_attempts", "valid_id", "precheck_code")
+
+
+def unverified_leads(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return verification.unverified_leads(Tables(spark, root).state, now)
+
+
+def verification_tracking(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return verification.verification_tracking(Tables(spark, root).state, now)
+
+
+def verification_stats(spark: SparkSession, root: str, now: datetime = AS_OF, hours: int = 24) -> DataFrame:
+    return verification.verification_stats(Tables(spark, root).state, now, hours)
+
+
+def daily_credits(spark: SparkSession, root: str) -> DataFrame:
+    return verification.daily_credits(Tables(spark, root).state)
+
+
+def verdict_shares(spark: SparkSession, root: str, now: datetime = AS_OF, hours: int = 24,
+                   time_col: str = "verified_at") -> DataFrame:
+    return verification.verdict_shares(Tables(spark, root).state, now, hours, time_col)
+
+
+def daily_verdict_shares(spark: SparkSession, root: str) -> DataFrame:
+    return verification.daily_verdict_shares(Tables(spark, root).state)
+
+
+def pending_backlog(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return verification.pending_backlog(Tables(spark, root).state, now)
+
+
+def bounce_rates(spark: SparkSession, root: str, bounced_status: str = "bounced_hard") -> DataFrame:
+    return verification.bounce_rates(Tables(spark, root).state, bounced_status)
+
+
+def verification_by_status(spark: SparkSession, root: str, failed_only: bool = False) -> DataFrame:
+    return verification.verification_by_status(Tables(spark, root).state, failed_only)
+
+
+def recent_failed_verifications(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return verification.recent_failed_verifications(Tables(spark, root).state, now)
+
+
+def compare_verification_runs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return verification.compare_verification_runs(t.state, t.verdicts)
+
+
+# ---------------------------------------------------------------- request responses and errors
+
+def classify_responses(spark: SparkSession, root: str) -> DataFrame:
+    out = responses.classify_responses(Tables(spark, root).responses)
+    return out.select("response_id", "class", "success", "retriable", "request_id")
+
+
+def failure_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return responses.failure_bursts(Tables(spark, root).responses)
+
+
+def failure_rate_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    return responses.failure_rate_cutoff(Tables(spark, root).responses)
+
+
+def dead_letters_from_failures(spark: SparkSession, root: str) -> DataFrame:
+    return responses.dead_letters_from_failures(Tables(spark, root).responses)
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return responses.run_summary(Tables(spark, root).responses)
+
+
+def failure_counts(spark: SparkSession, root: str, now: datetime = AS_OF, kind: str = "verification_failed") -> DataFrame:
+    return errors.failure_counts(Tables(spark, root).dead_letters, now, kind)
+
+
+def top_errors(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return errors.top_errors(Tables(spark, root).dead_letters, now)
+
+
+def daily_errors(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return errors.daily_errors(Tables(spark, root).dead_letters, now)
+
+
+def recent_dead_letters(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return errors.recent_dead_letters(Tables(spark, root).dead_letters, now)
+
+
+# ---------------------------------------------------------------- state reports
+
+def status_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.status_summary(Tables(spark, root).state)
+
+
+def active_age_bands(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.active_age_bands(Tables(spark, root).state, now)
+
+
+def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_summary(Tables(spark, root).state)
+
+
+def daily_additions(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.daily_additions(t.state, t.campaigns, now)
+
+
+def hourly_additions(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.hourly_additions(Tables(spark, root).state, now)
+
+
+def daily_status_changes(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.daily_status_changes(Tables(spark, root).state, now)
+
+
+def daily_activity(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.daily_activity(Tables(spark, root).state, now)
+
+
+def lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lifecycle_durations(Tables(spark, root).state)
+
+
+def recent_outcomes(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.recent_outcomes(Tables(spark, root).state, now)
+
+
+def check_coverage(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.check_coverage(Tables(spark, root).state, now)
+
+
+def check_histogram(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reports.check_histogram(Tables(spark, root).state, now)
+
+
+def stale_active(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.stale_active(t.state, t.campaigns, now)
+
+
+# ---------------------------------------------------------------- reconciliation, backfill and export audits
+
+def reconcile_state(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.reconcile(t.state, flatten_pages(t.pages))
+
+
+def apply_reconciliation(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    classes = reconcile.reconcile(t.state, flatten_pages(t.pages))
+    out = reconcile.apply_reconciliation(t.state, classes, ts_lit(now))
+    return out.select("email", "campaign_id", "status", "lead_id", "added_at", "updated_at")
+
+
+def key_differences(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.key_differences(t.state, flatten_pages(t.pages))
+
+
+def plan_moves(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    if targets is None:
+        targets = reconcile.active_targets(t.state)
+    return reconcile.plan_moves(targets, flatten_pages(t.pages))
+
+
+def confirm_enrolments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    requests = t.responses.filter(F.col("phase") == "enrol")
+    return reconcile.confirm_enrolments(requests, flatten_pages(t.pages))
+
+
+def missed_completions(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    out = reconcile.missed_completions(t.state, flatten_pages(t.pages), now)
+    return out.select("email", "campaign_id", "lead_id", "last_drain_check")
+
+
+def active_but_completed(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.active_but_completed(t.state, t.history, k)
+
+
+def latest_outcome(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reconcile.latest_outcome(Tables(spark, root).history, now)
+
+
+def backfill_state(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    out = reconcile.backfill_state(t.state, t.dnc, t.blocked, t.history, now, ts_lit(now))
+    return out.select("email", "campaign_id", "status", "lead_id", "updated_at")
+
+
+def backfill_impact(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.backfill_impact(t.state, t.dnc, t.blocked, t.history, now)
+
+
+def route_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.route_orphans(_latest(Tables(spark, root)))
+
+
+def orphan_summary(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return reconcile.orphan_summary(_latest(Tables(spark, root)), now)
+
+
+def duplicate_audit(spark: SparkSession, root: str, expected: dict[str, int] | None = None) -> DataFrame:
+    return reconcile.duplicate_audit(Tables(spark, root).pages, expected)
+
+
+def repeated_pages(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.repeated_pages(Tables(spark, root).pages)
+
+
+def lead_profiles(spark: SparkSession, root: str, addresses: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.lead_profiles(addresses, t.state, t.history, t.dead_letters, t.dnc, flatten_pages(t.pages))
+
+
+# ---------------------------------------------------------------- inventory and health
+
+def campaign_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.campaign_inventory(_latest(t), t.campaigns)
+
+
+def capacity_plan(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.capacity_plan(_latest(t), t.campaigns, policy)
+
+
+def health_alerts(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.health_alerts(t.events, _latest(t), t.state, t.campaigns, now, policy)
+
+
+# ---------------------------------------------------------------- text
+
+def flag_auto_reply_text(spark: SparkSession, root: str) -> DataFrame:
+    return text.flag_auto_reply_text(Tables(spark, root).events)
+
+
+def scan_record_keywords(spark: SparkSession, root: str, keywords: list[str] | None = None) -> DataFrame:
+    items = flatten_pages(Tables(spark, root).pages)
+    fields = text.scalar_paths(StructType([items.schema[f] for f in ITEM_FIELDS]))
+    return text.scan_record_keywords(items, fields, keywords or text.DEFAULT_KEYWORDS)
+
+
+# ---------------------------------------------------------------- export ingestion
+
+def ingest_export_pages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_pages(Tables(spark, root).pages).leads.select(
+        "page_id", "export_id", "page_no", "pos", "id", "email", "campaign_id", "status", "email_reply_count",
+        "esp_code", "status_text", "created_at", "paused")
+
+
+def export_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_pages(Tables(spark, root).pages).quarantine
