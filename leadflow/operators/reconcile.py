@@ -20,8 +20,14 @@ from leadflow.operators.eligibility import suppressed_addresses
 from leadflow.operators.scan import lookup_at_rank, prefix_scan
 from leadflow.sources.export import flatten_pages, orphan_condition
 
-LATEST_PAGE = [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()]
-FIRST_PAGE = [F.col("fetched_at").asc(), F.col("page_id").asc(), F.col("pos").asc()]
+def latest_page_order() -> list:
+    """Newest fetched page first, then the later page and position."""
+    return [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()]
+
+
+def first_page_order() -> list:
+    """Export order: first fetched page and position first."""
+    return [F.col("fetched_at").asc(), F.col("page_id").asc(), F.col("pos").asc()]
 ORPHAN_COMPANY_MARKERS = ["corp", "inc", "llc", "limited", "enterprise"]
 
 
@@ -39,7 +45,7 @@ def reconcile(state: DataFrame, items: DataFrame, status_map: dict[int, str] = R
     The remote side is the record of the latest fetched page per key with its
     status named by ``status_map``; the local side is the newest-updated row.
     """
-    remote = keep_first(items, ["email", "campaign_id"], LATEST_PAGE).select(
+    remote = keep_first(items, ["email", "campaign_id"], latest_page_order()).select(
         F.col("email").alias("_r_email"), F.col("campaign_id").alias("_r_cid"),
         status_name("status", status_map).alias("remote_status"), F.lit(True).alias("_r"))
     local = keep_first(state, ["email", "campaign_id"], [F.col("updated_at").desc_nulls_last(),
@@ -90,7 +96,7 @@ def plan_moves(targets: DataFrame, items: DataFrame) -> DataFrame:
     order; ``remote_id`` and ``from_campaign`` describe it when found.
     """
     remote = keep_first(items.withColumn("_addr", clean_email("email")).filter(F.col("_addr").isNotNull()),
-                        ["_addr"], FIRST_PAGE).select("_addr", F.col("id").alias("remote_id"),
+                        ["_addr"], first_page_order()).select("_addr", F.col("id").alias("remote_id"),
                                                       F.col("campaign_id").alias("from_campaign"), F.lit(True).alias("_found"))
     j = targets.join(remote, targets["email"] == remote["_addr"], "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
@@ -289,7 +295,7 @@ def lead_profiles(addresses: DataFrame | None, state: DataFrame, history: DataFr
     sup = dnc.select(clean_email("email").alias("_addr")).filter(F.col("_addr").isNotNull()).distinct().withColumn(
         "suppressed", F.lit(True))
     remote = keep_first(items.withColumn("_addr", clean_email("email")).filter(F.col("_addr").isNotNull()),
-                        ["_addr"], LATEST_PAGE).select("_addr", F.col("status").alias("remote_status"))
+                        ["_addr"], latest_page_order()).select("_addr", F.col("status").alias("remote_status"))
 
     out = wanted
     for side in (st, hi, er, sup, remote):
