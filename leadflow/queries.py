@@ -19,7 +19,16 @@ from leadflow.functions.columns import ts_lit
 from leadflow.operators import drain, errors, inventory, reconcile, reports, responses, text, validation, verification
 from leadflow.operators import eligibility as elig
 from leadflow.sources.export import ITEM_FIELDS, flatten_pages, ingest_pages, latest_items
-from leadflow.sources.tables import Tables
+from leadflow.operators.mutations import evolve_state
+from leadflow.plans.drain import apply_drain, plan_drain
+from leadflow.plans.manual import manual_reply_addresses
+from leadflow.plans.manual import manual_reply_fix as fix_manual_replies
+from leadflow.plans.top_up import apply_top_up, plan_top_up
+from leadflow.plans.verify import deletion_cycle as run_deletions
+from leadflow.plans.verify import verification_poll as poll_verifications
+from leadflow.session import new_run_dir
+from leadflow.sources.tables import Tables, table_path
+from leadflow.streaming import jobs as streams
 
 LEAD_COLUMNS = ["platform_domain", "email", "merchant_name", "estimated_sales_yearly", "klaviyo_installed_at"]
 
@@ -423,3 +432,67 @@ def ingest_export_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ingest_pages(Tables(spark, root).pages).quarantine
+
+
+# ---------------------------------------------------------------- end-to-end runs
+
+def top_up_plan(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return plan_top_up(t.leads, t.dnc, t.state, t.history, t.blocked, t.pages, t.campaigns, now, policy).picks
+
+
+def top_up_apply(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return apply_top_up(t.responses, t.state, now, policy).new_rows
+
+
+def drain_plan(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return plan_drain(t.state, t.campaigns, t.pages, now, policy).removals
+
+
+def drain_apply(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    removals = plan_drain(t.state, t.campaigns, t.pages, now, policy).removals
+    out = apply_drain(removals, t.responses, t.state, t.history, t.dnc, t.campaigns, now).next_state
+    return out.select("email", "campaign_id", "status", "lead_id", "added_at", "updated_at", "last_drain_check",
+                      "verification_status", "verification_attempts", "deletion_status")
+
+
+def verification_poll(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return poll_verifications(t.state, t.verdicts, now, policy).polled
+
+
+def deletion_cycle(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return run_deletions(t.state, t.responses, t.blocked, now, policy).attempts
+
+
+def manual_reply_fix(spark: SparkSession, root: str, now: datetime = AS_OF, addresses: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    if addresses is None:
+        addresses = manual_reply_addresses(t.blocked)
+    out = fix_manual_replies(t.state, t.blocked, t.history, addresses, now).next_state
+    return out.select("email", "campaign_id", "status", "updated_at")
+
+
+def upgrade_state_schema(spark: SparkSession, root: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(root, "lead_state"))
+    return evolve_state(raw).select("email", "status", "verification_attempts", "deletion_attempts",
+                                    "verification_credits_used", "last_drain_check")
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_status_events(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_status_events(spark, table_path(root, "lead_events"), new_run_dir(spark, "status-events"))
+
+
+def stream_verifications(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return streams.stream_verifications(spark, table_path(root, "verification_results"),
+                                        new_run_dir(spark, "verifications"), now)
+
+
+def stream_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_bounce_rate(spark, table_path(root, "lead_events"), new_run_dir(spark, "bounce-rate"))
