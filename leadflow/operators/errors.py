@@ -1,7 +1,7 @@
 """Reports over the error log (dead letters).
 
-When the log is stored partitioned by ``date`` (as ``plans.sinks`` writes
-it), every time filter is also applied to the partition column so the scan
+When the log is stored partitioned by ``date`` (as ``plans.sinks.append_dead_letters``
+writes it), every time filter is also applied to the partition column so the scan
 prunes whole partitions.
 """
 

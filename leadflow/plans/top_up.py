@@ -101,11 +101,6 @@ def enrolment_requests(picks: DataFrame) -> DataFrame:
     return picks.select("rank", "campaign_id", "email", body.alias("body"))
 
 
-def write_requests(requests: DataFrame, out_dir: str) -> None:
-    """Request bodies as JSON lines, one folder per campaign."""
-    requests.write.mode("overwrite").partitionBy("campaign_id").json(out_dir)
-
-
 def confirmed_enrolments(responses: DataFrame) -> DataFrame:
     """One confirmed enrolment per (address, campaign): a 2xx answer that carried a lead id, the latest."""
     ok = responses.filter((F.col("phase") == "enrol") & F.col("status_code").between(200, 299) & non_empty("lead_id"))
