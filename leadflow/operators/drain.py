@@ -19,6 +19,11 @@ from leadflow.functions.columns import (MICROS_PER_DAY, MICROS_PER_HOUR, ago, fl
                                         non_empty, parse_zoned, ts_lit)
 from leadflow.operators.dedup import keep_first
 
+# Record fields the classifiers read from the export.
+DRAIN_FIELDS = ["id", "email", "campaign_id", "status", "email_reply_count", "esp_code", "status_text",
+                "timestamp_created", "timestamp_last_reply", "payload"]
+# Record fields the engagement report reads.
+ENGAGEMENT_FIELDS = ["status", "email_reply_count", "email_open_count", "esp_code", "timestamp_created"]
 HARD_BOUNCE_CODES = [550, 551, 553]
 SOFT_BOUNCE_CODES = [421, 450, 451]
 
@@ -93,13 +98,16 @@ def rule_column(order: str = "live", stale_days: int = DEFAULT_POLICY.stale_days
 
 
 def result_columns(rule: Column) -> tuple[Column, Column, Column]:
-    """``should_drain``, ``reason`` and ``auto_reply`` of a rule number."""
-    drain = reason = auto = None
-    for n, (d, r, a) in RULE_RESULTS.items():
-        cond = rule == n
-        drain = F.when(cond, F.lit(d)) if drain is None else drain.when(cond, F.lit(d))
-        reason = F.when(cond, F.lit(r)) if reason is None else reason.when(cond, F.lit(r))
-        auto = F.when(cond, F.lit(a)) if auto is None else auto.when(cond, F.lit(a))
+    """``should_drain``, ``reason`` and ``auto_reply`` of a rule number.
+
+    Each is one array lookup by rule number, so the rule expression is read
+    once per output rather than once per rule.
+    """
+    numbers = sorted(RULE_RESULTS)
+    assert numbers == list(range(1, len(numbers) + 1))
+    drain = F.element_at(F.array(*[F.lit(RULE_RESULTS[n][0]) for n in numbers]), rule)
+    reason = F.element_at(F.array(*[F.lit(RULE_RESULTS[n][1]) for n in numbers]), rule)
+    auto = F.element_at(F.array(*[F.lit(RULE_RESULTS[n][2]) for n in numbers]), rule)
     return drain, reason, auto
 
 
@@ -114,15 +122,16 @@ def classify_drain(items: DataFrame, now: datetime, order: str = "live",
 
 
 def classify_drain_variants(items: DataFrame, now: datetime, variants=("basic", "pause_aware")) -> DataFrame:
-    """One row per record and variant; all variants are computed in one projection, then stacked."""
+    """One row per record and variant: every variant's rule in one projection, then stacked."""
     feats = with_features(items, now)
+    ruled = feats.select("id", *[rule_column(v).cast("int").alias(f"_rule_{v}") for v in variants])
     structs = []
     for v in variants:
-        rule = rule_column(v)
+        rule = F.col(f"_rule_{v}")
         drain, reason, _ = result_columns(rule)
         structs.append(F.struct(F.lit(v).alias("variant"), drain.alias("should_drain"), reason.alias("reason"),
-                                rule.cast("int").alias("rule")))
-    return feats.select("id", F.inline(F.array(*structs)))
+                                rule.alias("rule")))
+    return ruled.select("id", F.inline(F.array(*structs)))
 
 
 def score_columns(now: datetime, stale_days: int = DEFAULT_POLICY.stale_days,
@@ -167,10 +176,11 @@ def compare_classifiers(items: DataFrame, now: datetime) -> DataFrame:
     side by side in one projection instead of joining two classifications.
     """
     feats = with_features(items, now)
-    drain, reason, _ = result_columns(rule_column("live"))
     _, s_drain, s_reason = score_columns(now)
-    both = feats.select("id", drain.alias("live_drain"), reason.alias("live_reason"),
-                        s_drain.alias("scored_drain"), s_reason.alias("scored_reason"))
+    ruled = feats.select("id", rule_column("live").cast("int").alias("_rule"), s_drain.alias("scored_drain"),
+                         s_reason.alias("scored_reason"))
+    drain, reason, _ = result_columns(F.col("_rule"))
+    both = ruled.select("id", drain.alias("live_drain"), reason.alias("live_reason"), "scored_drain", "scored_reason")
     same = F.col("live_drain").eqNullSafe(F.col("scored_drain")) & F.col("live_reason").eqNullSafe(F.col("scored_reason"))
     return both.filter(~same)
 

@@ -11,6 +11,9 @@ from leadflow.config import DEFAULT_POLICY, Policy
 from leadflow.functions.columns import LIVE_STATUS_NAMES, MICROS_PER_HOUR, ago, is_blank, ts_lit
 from leadflow.operators.dedup import keep_first
 
+# Record fields the inventory reads from the export.
+INVENTORY_FIELDS = ["id", "status", "campaign_id"]
+
 
 def _with_campaign_flags(latest: DataFrame, campaigns: DataFrame) -> DataFrame:
     # The campaign table has one row per campaign, so broadcasting it is always safe.

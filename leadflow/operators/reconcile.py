@@ -20,6 +20,7 @@ from leadflow.operators.eligibility import suppressed_addresses
 from leadflow.operators.scan import lookup_at_rank, prefix_scan
 from leadflow.sources.export import flatten_pages, orphan_condition
 
+
 def latest_page_order() -> list:
     """Newest fetched page first, then the later page and position."""
     return [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()]
@@ -28,7 +29,12 @@ def latest_page_order() -> list:
 def first_page_order() -> list:
     """Export order: first fetched page and position first."""
     return [F.col("fetched_at").asc(), F.col("page_id").asc(), F.col("pos").asc()]
+
+
+# Company-name fragments that route an orphan to the Midsize campaign.
 ORPHAN_COMPANY_MARKERS = ["corp", "inc", "llc", "limited", "enterprise"]
+# Record fields the orphan reports read.
+ORPHAN_FIELDS = ["id", "email", "campaign_id", "campaign", "company_name", "timestamp_created", "verification_status"]
 
 
 def _key_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from leadflow.config import DEFAULT_POLICY, Policy
 from leadflow.functions.columns import content_uuid, is_success, non_empty, ts_lit
 from leadflow.operators.dedup import keep_first
-from leadflow.operators.drain import classify_drain, due_rows, queue_order
+from leadflow.operators.drain import DRAIN_FIELDS, classify_drain, due_rows, queue_order
 from leadflow.operators.mutations import (append_history, append_suppressions, history_rows, merge_outcomes,
                                           touch_checked, unsubscribe_rows)
 from leadflow.sources.export import latest_items
@@ -85,7 +85,7 @@ def plan_drain(state: DataFrame, campaigns: DataFrame, pages: DataFrame, now: da
                policy: Policy = DEFAULT_POLICY) -> DrainPlan:
     """Queue, removal requests, the state with check times stamped, and counts per outcome."""
     queued = queue(state, campaigns, now, policy)
-    checked = lookup(queued, latest_items(pages), now, policy)
+    checked = lookup(queued, latest_items(pages, DRAIN_FIELDS), now, policy)
     removals = removal_requests(checked, policy.removal_batch)
     stamped = touch_checked(state, checked.select("lead_id"), now)
     outcome = F.when(F.col("should_drain"), F.col("reason")).otherwise(F.lit("kept"))

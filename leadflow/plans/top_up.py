@@ -23,7 +23,7 @@ from leadflow.config import DEFAULT_POLICY, Policy
 from leadflow.functions.columns import ago, clean_email, non_empty, ts_lit
 from leadflow.operators.dedup import keep_first, top_k
 from leadflow.operators.eligibility import assign_segment, priority_tiers
-from leadflow.operators.inventory import capacity_plan
+from leadflow.operators.inventory import INVENTORY_FIELDS, capacity_plan
 from leadflow.operators.mutations import as_state_rows, record_enrolments, verification_gate
 from leadflow.sources.export import latest_items
 
@@ -72,7 +72,7 @@ def candidates(leads: DataFrame, dnc: DataFrame, state: DataFrame, history: Data
 def plan_top_up(leads: DataFrame, dnc: DataFrame, state: DataFrame, history: DataFrame, blocked: DataFrame,
                 pages: DataFrame, campaigns: DataFrame, now: datetime, policy: Policy = DEFAULT_POLICY) -> TopUpPlan:
     """Picks, enrolment requests and the run's sizing (inventory, limit, target)."""
-    sizing = capacity_plan(latest_items(pages), campaigns, policy)
+    sizing = capacity_plan(latest_items(pages, INVENTORY_FIELDS), campaigns, policy)
     pool = priority_tiers(candidates(leads, dnc, state, history, blocked, now, policy.cooldown_days), now)
     order = [F.col("installed_at").desc_nulls_last(), F.md5(F.col("address")).asc(), F.col("platform_domain").asc()]
     first_per_address = keep_first(pool, ["address"], order)

@@ -97,7 +97,7 @@ def failed_but_ready(spark: SparkSession, root: str, now: datetime = AS_OF, poli
 # ---------------------------------------------------------------- drain
 
 def _latest(t: Tables) -> DataFrame:
-    return latest_items(t.pages)
+    return latest_items(t.pages, drain.DRAIN_FIELDS)
 
 
 def classify_drain(spark: SparkSession, root: str, now: datetime = AS_OF, order: str = "live") -> DataFrame:
@@ -123,7 +123,7 @@ def drain_summary(spark: SparkSession, root: str, now: datetime = AS_OF) -> Data
 
 def due_for_check(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    return drain.due_for_check(_latest(t), t.state, now)
+    return drain.due_for_check(latest_items(t.pages, ["id"]), t.state, now)
 
 
 def explain_drain_queue(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
@@ -137,11 +137,11 @@ def queue_positions(spark: SparkSession, root: str, now: datetime = AS_OF, batch
 
 
 def reply_latency(spark: SparkSession, root: str) -> DataFrame:
-    return drain.reply_latency(_latest(Tables(spark, root)))
+    return drain.reply_latency(latest_items(Tables(spark, root).pages, ["timestamp_created", "timestamp_last_reply"]))
 
 
 def engagement_by_status(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
-    return drain.engagement_by_status(_latest(Tables(spark, root)), now)
+    return drain.engagement_by_status(latest_items(Tables(spark, root).pages, drain.ENGAGEMENT_FIELDS), now)
 
 
 # ---------------------------------------------------------------- validation
@@ -373,11 +373,11 @@ def backfill_impact(spark: SparkSession, root: str, now: datetime = AS_OF) -> Da
 
 
 def route_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.route_orphans(_latest(Tables(spark, root)))
+    return reconcile.route_orphans(latest_items(Tables(spark, root).pages, reconcile.ORPHAN_FIELDS))
 
 
 def orphan_summary(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
-    return reconcile.orphan_summary(_latest(Tables(spark, root)), now)
+    return reconcile.orphan_summary(latest_items(Tables(spark, root).pages, reconcile.ORPHAN_FIELDS), now)
 
 
 def duplicate_audit(spark: SparkSession, root: str, expected: dict[str, int] | None = None) -> DataFrame:
@@ -397,17 +397,18 @@ def lead_profiles(spark: SparkSession, root: str, addresses: DataFrame | None =
 
 def campaign_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return inventory.campaign_inventory(_latest(t), t.campaigns)
+    return inventory.campaign_inventory(latest_items(t.pages, inventory.INVENTORY_FIELDS), t.campaigns)
 
 
 def capacity_plan(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     t = Tables(spark, root)
-    return inventory.capacity_plan(_latest(t), t.campaigns, policy)
+    return inventory.capacity_plan(latest_items(t.pages, inventory.INVENTORY_FIELDS), t.campaigns, policy)
 
 
 def health_alerts(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     t = Tables(spark, root)
-    return inventory.health_alerts(t.events, _latest(t), t.state, t.campaigns, now, policy)
+    return inventory.health_alerts(t.events, latest_items(t.pages, inventory.INVENTORY_FIELDS), t.state, t.campaigns,
+                                   now, policy)
 
 
 # ---------------------------------------------------------------- text

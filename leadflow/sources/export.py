@@ -8,6 +8,7 @@ it runs inside the scan's stage and needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,21 +25,26 @@ ITEM_FIELDS = [
 PAGE_COLUMNS = ["page_id", "export_id", "campaign_filter", "page_no", "fetched_at", "items"]
 
 
-def flatten_pages(pages: DataFrame, campaign: str | None = None) -> DataFrame:
+def flatten_pages(pages: DataFrame, campaign: str | None = None, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """One row per exported record with ``page_id``, ``export_id``, ``page_no``, ``fetched_at`` and ``pos``.
 
-    ``campaign`` keeps only records of that campaign: the export API ignores
-    its own campaign filter, so the filter is applied here.
+    Only the record ``fields`` asked for are read: each is taken as an array
+    of that field (``items.<field>``), which Parquet scans prune to the
+    nested column, and the arrays are zipped back into records before the
+    explode. ``campaign`` keeps only records of that campaign: the export
+    API ignores its own campaign filter, so the filter is applied here.
     """
     missing = [c for c in PAGE_COLUMNS if c not in pages.columns]
     if missing:
         raise ValueError(f"export pages lack required columns: {', '.join(missing)}")
+    fields = list(dict.fromkeys(list(fields) + (["campaign_id"] if campaign is not None else [])))
+    zipped = F.arrays_zip(*[F.col("items").getField(f).alias(f) for f in fields])
     exploded = pages.select(
         "page_id", "export_id", "page_no", "fetched_at",
-        F.posexplode("items").alias("pos", "item"))
+        F.posexplode(zipped).alias("pos", "item"))
     items = exploded.select(
         "page_id", "export_id", "page_no", "fetched_at", F.col("pos").cast("int").alias("pos"),
-        *[F.col("item").getField(f).alias(f) for f in ITEM_FIELDS])
+        *[F.col("item").getField(f).alias(f) for f in fields])
     if campaign is not None:
         items = items.filter(F.col("campaign_id") == F.lit(campaign))
     return items
@@ -71,9 +77,10 @@ def ingest_pages(pages: DataFrame, campaign: str | None = None) -> Ingested:
     return Ingested(typed.filter(has_id), quarantine)
 
 
-def latest_items(pages: DataFrame) -> DataFrame:
+def latest_items(pages: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """One record per non-empty id: the one from the most recently fetched page."""
-    items = flatten_pages(pages).filter(non_empty("id"))
+    fields = list(dict.fromkeys(["id"] + list(fields)))
+    items = flatten_pages(pages, fields=fields).filter(non_empty("id"))
     return keep_first(items, ["id"], [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()])
 
 
