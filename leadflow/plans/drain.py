@@ -8,8 +8,9 @@ was found or missing. ``apply_drain`` takes the removal responses and, for
 successful removals only, moves state to the final status, logs finished
 sequences and suppresses unsubscribers; failed removals become dead letters.
 
-The queue is a top-k of the state table, so the lookup join has at most
-``drain_queue_size`` rows on one side and never shuffles the export.
+The queue is a top-k of the state table, so every lookup has at most
+``drain_queue_size`` ids on one side; those ids are broadcast to cut the
+export and the response log before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from leadflow.operators.dedup import keep_first
 from leadflow.operators.drain import DRAIN_FIELDS, classify_drain, due_rows, queue_order
 from leadflow.operators.mutations import (append_history, append_suppressions, history_rows, merge_outcomes,
                                           touch_checked, unsubscribe_rows)
-from leadflow.sources.export import latest_items
+from leadflow.sources.export import flatten_pages
 
 
 class DrainPlan(NamedTuple):
@@ -81,11 +82,24 @@ def removal_requests(checked: DataFrame, batch_size: int = DEFAULT_POLICY.remova
                       (F.floor(F.col("position") / batch_size) + 1).cast("bigint").alias("batch_no"))
 
 
+def queued_records(pages: DataFrame, queued: DataFrame) -> DataFrame:
+    """The latest exported record of each queued lead id.
+
+    Records are first cut to the queued ids (at most ``drain_queue_size``,
+    broadcast), so picking the latest page per id shuffles only those
+    records, never the whole export.
+    """
+    wanted = F.broadcast(queued.select(F.col("lead_id").alias("_qid")).filter(F.col("_qid").isNotNull()).distinct())
+    items = flatten_pages(pages, fields=DRAIN_FIELDS).filter(non_empty("id"))
+    items = items.join(wanted, items["id"] == wanted["_qid"], "left_semi")
+    return keep_first(items, ["id"], [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()])
+
+
 def plan_drain(state: DataFrame, campaigns: DataFrame, pages: DataFrame, now: datetime,
                policy: Policy = DEFAULT_POLICY) -> DrainPlan:
     """Queue, removal requests, the state with check times stamped, and counts per outcome."""
     queued = queue(state, campaigns, now, policy)
-    checked = lookup(queued, latest_items(pages, DRAIN_FIELDS), now, policy)
+    checked = lookup(queued, queued_records(pages, queued), now, policy)
     removals = removal_requests(checked, policy.removal_batch)
     stamped = touch_checked(state, checked.select("lead_id"), now)
     outcome = F.when(F.col("should_drain"), F.col("reason")).otherwise(F.lit("kept"))
@@ -96,6 +110,9 @@ def plan_drain(state: DataFrame, campaigns: DataFrame, pages: DataFrame, now: da
 def removal_results(removals: DataFrame, responses: DataFrame) -> DataFrame:
     """Each removal with the latest ``remove`` response for its lead id and whether it succeeded."""
     answers = responses.filter((F.col("phase") == "remove") & non_empty("lead_id"))
+    # Removals are at most drain_queue_size ids, so they are broadcast to cut the response log first.
+    wanted = F.broadcast(removals.select(F.col("lead_id").alias("_wid")).filter(F.col("_wid").isNotNull()).distinct())
+    answers = answers.join(wanted, answers["lead_id"] == wanted["_wid"], "left_semi")
     latest = keep_first(answers, ["lead_id"], [F.col("ts").desc(), F.col("response_id").desc()]).select(
         F.col("lead_id").alias("_rid"), "status_code", "text", F.col("ts").alias("answered_at"))
     j = removals.join(latest, removals["lead_id"] == latest["_rid"], "left")

@@ -54,7 +54,12 @@ def verification_poll(state: DataFrame, verdicts: DataFrame, now: datetime, poli
     """
     stale = stale_verifications(state, now, policy.stale_verification_queue_size, policy.verify_retry_minutes,
                                 policy.verify_max_attempts)
-    answers = latest_answers(verdicts).select(
+    # The stale queue holds at most stale_verification_queue_size leads: a broadcast of proven size.
+    wanted = F.broadcast(stale.select(clean_email("email").alias("_w_addr"), F.col("lead_id").alias("_w_id"))
+                              .filter(F.col("_w_id").isNotNull()).distinct())
+    own = verdicts.join(wanted, (clean_email(verdicts["email"]) == wanted["_w_addr"])
+                        & (verdicts["lead_id"] == wanted["_w_id"]), "left_semi")
+    answers = latest_answers(own).select(
         F.col("_addr").alias("_a_addr"), F.col("lead_id").alias("_a_id"), F.col("ts").alias("answered_at"),
         F.col("verification_status").alias("_raw"), F.col("catch_all"), F.col("credits_used"))
     j = stale.join(answers, (clean_email(stale["email"]) == answers["_a_addr"])
@@ -90,6 +95,9 @@ def deletion_cycle(state: DataFrame, responses: DataFrame, blocked: DataFrame, n
     """
     queued = deletion_queue(state, policy.deletion_queue_size, policy.deletion_max_attempts)
     answers = responses.filter((F.col("phase") == "delete") & non_empty("lead_id"))
+    # The deletion queue holds at most deletion_queue_size leads: a broadcast of proven size.
+    wanted = F.broadcast(queued.select(F.col("lead_id").alias("_wid")).filter(F.col("_wid").isNotNull()).distinct())
+    answers = answers.join(wanted, answers["lead_id"] == wanted["_wid"], "left_semi")
     latest = keep_first(answers, ["lead_id"], [F.col("ts").desc(), F.col("response_id").desc()]).select(
         F.col("lead_id").alias("_rid"), F.col("status_code").alias("_code"), F.col("text").alias("_text"))
     j = queued.join(latest, queued["lead_id"] == latest["_rid"], "left")
