@@ -26,7 +26,7 @@ from leadflow.plans.manual import manual_reply_fix as fix_manual_replies
 from leadflow.plans.top_up import apply_top_up, plan_top_up
 from leadflow.plans.verify import deletion_cycle as run_deletions
 from leadflow.plans.verify import verification_poll as poll_verifications
-from leadflow.session import new_run_dir
+from leadflow.session import ensure_checkpoint_dir, new_run_dir
 from leadflow.sources.tables import Tables, table_path
 from leadflow.streaming import jobs as streams
 
@@ -454,7 +454,10 @@ def drain_plan(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Po
 
 def drain_apply(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     t = Tables(spark, root)
-    removals = plan_drain(t.state, t.campaigns, t.pages, now, policy).removals
+    # The removals (at most drain_queue_size rows) feed several joins; checkpointing them to the shared
+    # folder computes the plan half once and cuts its lineage from the apply half.
+    ensure_checkpoint_dir(spark)
+    removals = plan_drain(t.state, t.campaigns, t.pages, now, policy).removals.checkpoint()
     out = apply_drain(removals, t.responses, t.state, t.history, t.dnc, t.campaigns, now).next_state
     return out.select("email", "campaign_id", "status", "lead_id", "added_at", "updated_at", "last_drain_check",
                       "verification_status", "verification_attempts", "deletion_status")
