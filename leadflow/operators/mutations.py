@@ -89,8 +89,12 @@ def verification_gate(candidates: DataFrame, state: DataFrame, now: datetime,
     started under ``recent_seconds`` ago, or ``max_attempts`` tries all skip.
     An address with no row is verified.
     """
+    # Only the candidates' addresses matter: cut the state to them before ranking its rows per address.
+    addrs = candidates.select(F.col("email").alias("_cand")).filter(F.col("_cand").isNotNull()).distinct()
+    keyed = state.withColumn("_addr", clean_email("email"))
+    keyed = keyed.join(addrs, keyed["_addr"] == addrs["_cand"], "left_semi")
     latest = keep_first(
-        state.withColumn("_addr", clean_email("email")),
+        keyed,
         ["_addr"],
         [F.coalesce(F.col("verification_triggered_at"), F.col("updated_at")).desc_nulls_last(),
          F.col("updated_at").desc_nulls_last(), F.col("verification_attempts").desc_nulls_last()],

@@ -500,3 +500,25 @@ def stream_verifications(spark: SparkSession, root: str, now: datetime = AS_OF)
 
 def stream_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_bounce_rate(spark, table_path(root, "lead_events"), new_run_dir(spark, "bounce-rate"))
+
+
+# ---------------------------------------------------------------- requests and run reports
+
+def enrolment_requests(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return plan_top_up(t.leads, t.dnc, t.state, t.history, t.blocked, t.pages, t.campaigns, now, policy).requests
+
+
+def verification_requests(spark: SparkSession, root: str, now: datetime = AS_OF,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return apply_top_up(t.responses, t.state, now, policy).verification_requests
+
+
+def drain_outcomes(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    t = Tables(spark, root)
+    return plan_drain(t.state, t.campaigns, t.pages, now, policy).outcomes
+
+
+def verification_retries(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    return streams.retry_requests(stream_verifications(spark, root, now))
