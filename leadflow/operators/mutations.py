@@ -131,14 +131,19 @@ def merge_outcomes(state: DataFrame, drained: DataFrame, now: datetime) -> DataF
 
 
 def history_rows(finished: DataFrame, campaigns: DataFrame, now: datetime) -> DataFrame:
-    """History rows for completed and replied leads: sequence named by the campaign's segment, attempt 1."""
+    """History rows for completed and replied leads: sequence named by the campaign's segment, attempt 1.
+
+    The completion time is ``finished.completed_at`` when given (an event's
+    own time), else ``now``.
+    """
     names = F.broadcast(campaigns.select(F.col("campaign_id").alias("_cid"),
                                          F.coalesce(F.col("segment"), F.col("campaign_name")).alias("_seq")))
     done = finished.filter(F.col("reason").isin("completed", "replied"))
     j = done.join(names, done["campaign_id"] == names["_cid"], "left")
     now_ts = ts_lit(now)
+    at = F.col("completed_at") if "completed_at" in finished.columns else now_ts
     return j.select("email", "campaign_id", F.col("_seq").alias("sequence_name"), F.col("reason").alias("status_final"),
-                    now_ts.alias("completed_at"), F.lit(1).cast("bigint").alias("attempt_num"), now_ts.alias("created_at"))
+                    at.alias("completed_at"), F.lit(1).cast("bigint").alias("attempt_num"), now_ts.alias("created_at"))
 
 
 def append_history(history: DataFrame, rows: DataFrame) -> DataFrame:
@@ -247,3 +252,68 @@ def mark_replied(state: DataFrame, addresses: DataFrame, now: datetime) -> DataF
     changes = addresses.select(clean_email("email").alias("_c_addr")).filter(F.col("_c_addr").isNotNull()).distinct()
     return update_rows(state, changes, [(clean_email("email"), "_c_addr")],
                        {"status": F.lit("replied"), "updated_at": ts_lit(now)})
+
+
+def mark_pending(state: DataFrame, gated: DataFrame, now: datetime) -> DataFrame:
+    """Starts verification for (``email``, ``lead_id``) pairs: an upsert on that key.
+
+    A matching row becomes ``pending`` with the trigger time and one more
+    attempt; a pair with no row is inserted as ``active`` with one attempt
+    (``campaign_id`` taken from ``gated`` when it has one).
+    """
+    extra = ["campaign_id"] if "campaign_id" in gated.columns else []
+    batch = gated.select("email", "lead_id", *extra).dropDuplicates(["email", "lead_id"])
+    changes = batch.select(F.col("email").alias("_c_email"), F.col("lead_id").alias("_c_id"))
+    now_ts = ts_lit(now)
+    updated = update_rows(state, changes, [(F.col("email"), "_c_email"), (F.col("lead_id"), "_c_id")], {
+        "verification_status": F.lit("pending"), "verification_triggered_at": now_ts,
+        "verification_attempts": (F.coalesce(F.col("verification_attempts"), F.lit(0)) + 1).cast("bigint"),
+        "updated_at": now_ts})
+    keys = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id")).distinct()
+    fresh = batch.join(keys, (batch["email"] == keys["_s_email"]) & (batch["lead_id"] == keys["_s_id"]), "left_anti")
+    inserts = as_state_rows(fresh.select(
+        "*", F.lit("active").alias("status"), now_ts.alias("added_at"), now_ts.alias("updated_at"),
+        F.lit("pending").alias("verification_status"), now_ts.alias("verification_triggered_at"),
+        F.lit(1).cast("bigint").alias("verification_attempts")))
+    return updated.unionByName(inserts.select(*state.columns))
+
+
+def complete_deletions_by_campaign(state: DataFrame, succeeded: DataFrame, now: datetime) -> DataFrame:
+    """Removal successes whose (email, lead id) matched no row, applied on (email, ``campaign_id``) instead."""
+    keys = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id")).distinct()
+    unmatched = succeeded.join(keys, (succeeded["email"] == keys["_s_email"]) & (succeeded["lead_id"] == keys["_s_id"]),
+                               "left_anti")
+    changes = unmatched.select(F.col("email").alias("_c_email"), F.col("campaign_id").alias("_c_cid")).distinct()
+    now_ts = ts_lit(now)
+    return update_rows(state, changes, [(F.col("email"), "_c_email"), (F.col("campaign_id"), "_c_cid")], {
+        "deletion_status": F.lit("done"), "status": F.lit("deleted"), "last_deletion_attempt": now_ts,
+        "updated_at": now_ts})
+
+
+def apply_statuses(state: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
+    """Tracked rows take the newest reported status of their (address, campaign) when it is newer than the row.
+
+    ``latest`` has one row per (lower-trimmed ``email``, ``campaign_id``)
+    with ``status`` and ``status_at``. Untracked leads add no row; a status
+    older than the row's last update leaves it as it is.
+    """
+    changes = latest.select(F.col("email").alias("_c_addr"), F.col("campaign_id").alias("_c_cid"),
+                            F.col("status").alias("_c_status"), F.col("status_at").alias("_c_at"))
+    newer = F.coalesce(F.col("_c_at") > F.col("updated_at"), F.col("updated_at").isNull())
+    return update_rows(state, changes, [(clean_email("email"), "_c_addr"), (F.col("campaign_id"), "_c_cid")], {
+        "status": F.when(newer, F.col("_c_status")).otherwise(F.col("status")),
+        "updated_at": F.when(newer, ts_lit(now)).otherwise(F.col("updated_at"))})
+
+
+def apply_current_verdicts(state: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of each (lower-trimmed address, lead id) take its current verdict, catch-all flag, credits and time.
+
+    The attempt counter is left alone, so re-applying the same answers
+    changes nothing.
+    """
+    changes = current.select(F.col("email").alias("_c_addr"), F.col("lead_id").alias("_c_id"),
+                             F.col("verdict").alias("_c_v"), F.col("catch_all").alias("_c_ca"),
+                             F.col("credits").alias("_c_cr"), F.col("checked_at").alias("_c_at"))
+    return update_rows(state, changes, [(clean_email("email"), "_c_addr"), (F.col("lead_id"), "_c_id")], {
+        "verification_status": F.col("_c_v"), "verification_catch_all": F.col("_c_ca"),
+        "verification_credits_used": F.col("_c_cr"), "verified_at": F.col("_c_at")})

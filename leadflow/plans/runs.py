@@ -12,13 +12,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.config import DEFAULT_POLICY, Policy
+from leadflow.operators.mutations import (append_history, append_suppressions, apply_current_verdicts,
+                                          apply_statuses, history_rows, unsubscribe_rows)
 from leadflow.plans.drain import apply_drain, plan_drain
 from leadflow.plans.sinks import append_dead_letters, write_requests, write_snapshot
 from leadflow.plans.top_up import apply_top_up, plan_top_up
 from leadflow.plans.verify import deletion_cycle, verification_poll
 from leadflow.sources.tables import Tables
+from leadflow.streaming import jobs as streams
 
 
 def run_top_up_plan(spark: SparkSession, root: str, out_dir: str, now: datetime,
@@ -90,3 +94,38 @@ def run_verify(spark: SparkSession, root: str, out_dir: str, now: datetime,
     write_snapshot(deleted.next_blocked, paths["blocked_addresses"])
     append_dead_letters(deleted.dead_letters, paths["dead_letters"])
     return paths
+
+
+def run_status_stream(spark: SparkSession, root: str, out_dir: str, now: datetime) -> dict[str, str]:
+    """Runs the webhook status stream, then writes the next state, history and suppression tables.
+
+    The stream's change log and checkpoint live under ``out_dir/stream``;
+    rerunning with the same ``out_dir`` picks up only new event files.
+    """
+    t = Tables(spark, root)
+    latest = streams.stream_status_events(spark, t.path("lead_events"), f"{out_dir}/stream")
+    paths = {"latest_status": f"{out_dir}/latest_status", "lead_state": f"{out_dir}/lead_state",
+             "lead_history": f"{out_dir}/lead_history", "suppressions": f"{out_dir}/suppressions"}
+    write_snapshot(latest, paths["latest_status"])
+    latest = spark.read.parquet(paths["latest_status"])
+    # History rows carry the event time, so applying the same events again adds no row.
+    finished = latest.select("email", "campaign_id", F.col("status").alias("reason"),
+                             F.col("status_at").alias("completed_at"))
+    write_snapshot(apply_statuses(t.state, latest, now), paths["lead_state"])
+    write_snapshot(append_history(t.history, history_rows(finished, t.campaigns, now)), paths["lead_history"])
+    unsubscribed = unsubscribe_rows(finished, now, source="webhook")
+    write_snapshot(append_suppressions(t.dnc, unsubscribed), paths["suppressions"])
+    return paths
+
+
+def run_verification_stream(spark: SparkSession, root: str, out_dir: str, now: datetime) -> dict[str, str]:
+    """Runs the verifier answer stream, then writes the next state and the retry requests."""
+    t = Tables(spark, root)
+    current = streams.stream_verifications(spark, t.path("verification_results"), f"{out_dir}/stream", now)
+    paths = {"verdicts": f"{out_dir}/verdicts", "lead_state": f"{out_dir}/lead_state",
+             "retry_requests": f"{out_dir}/retry_requests"}
+    write_snapshot(current, paths["verdicts"])
+    current = spark.read.parquet(paths["verdicts"])
+    write_snapshot(apply_current_verdicts(t.state, current), paths["lead_state"])
+    write_snapshot(streams.retry_requests(current), paths["retry_requests"])
+    return paths

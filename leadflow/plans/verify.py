@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from leadflow.config import DEFAULT_POLICY, Policy
 from leadflow.functions.columns import clean_email, content_uuid, is_success, non_empty, strip_blanks, ts_lit
 from leadflow.operators.dedup import keep_first
-from leadflow.operators.mutations import apply_verdicts, block_addresses, queue_deletions, settle_deletions
+from leadflow.operators.mutations import (apply_verdicts, block_addresses, complete_deletions_by_campaign,
+                                          queue_deletions, settle_deletions)
 from leadflow.operators.verification import deletion_queue, stale_verifications
 
 
@@ -106,10 +107,11 @@ def deletion_cycle(state: DataFrame, responses: DataFrame, blocked: DataFrame, n
     outcome = (F.when(~valid, F.lit("failed")).when(F.col("_rid").isNull(), F.lit("not_sent"))
                 .when(is_success("_code"), F.lit("done")).otherwise(F.lit("failed")))
     error = F.when(~valid, F.lit("lead id is not a UUIDv4")).otherwise(F.coalesce(F.col("_text"), F.lit("")))
-    attempts = j.select("rank", "email", "lead_id", "deletion_attempts", code.cast("int").alias("status_code"),
-                        outcome.alias("outcome"), error.alias("error"))
+    attempts = j.select("rank", "email", "lead_id", "campaign_id", "deletion_attempts",
+                        code.cast("int").alias("status_code"), outcome.alias("outcome"), error.alias("error"))
     settled = attempts.filter(F.col("outcome") != "not_sent").withColumn("succeeded", F.col("outcome") == "done")
     next_state = settle_deletions(state, settled, now, policy.deletion_max_attempts)
+    next_state = complete_deletions_by_campaign(next_state, settled.filter(F.col("succeeded")), now)
     removed = settled.filter(F.col("succeeded")).select("email")
     next_blocked = block_addresses(blocked, removed, block_reason, now)
     failed = settled.filter(~F.col("succeeded"))

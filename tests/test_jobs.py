@@ -167,3 +167,35 @@ def test_upgrade_fills_missing_columns(spark, small_root):
 def test_times_are_utc(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert AS_OF == datetime(2024, 1, 31, tzinfo=timezone.utc)
+
+
+def test_stream_runs_apply_to_state(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from leadflow.plans.runs import run_status_stream, run_verification_stream
+    out = new_run_dir(spark, "test-stream-runs")
+    paths = run_status_stream(spark, small_root, f"{out}/status", AS_OF)
+    before = queries.upgrade_state_schema(spark, small_root).count()
+    state = spark.read.parquet(paths["lead_state"])
+    assert state.count() == before
+    latest = spark.read.parquet(paths["latest_status"])
+    changed = state.filter(F.col("updated_at") == F.timestamp_micros(F.lit(1706659200000000)))
+    pairs = changed.select(F.lower(F.trim("email")).alias("email"), "campaign_id", "status").distinct()
+    assert pairs.join(latest, ["email", "campaign_id", "status"], "left_anti").count() == 0
+    again = run_status_stream(spark, small_root, f"{out}/status2", AS_OF)
+    assert spark.read.parquet(again["lead_history"]).count() == spark.read.parquet(paths["lead_history"]).count()
+    vpaths = run_verification_stream(spark, small_root, f"{out}/verify", AS_OF)
+    assert spark.read.parquet(vpaths["lead_state"]).count() == before
+    retries = spark.read.parquet(vpaths["retry_requests"]).count()
+    assert retries == spark.read.parquet(vpaths["verdicts"]).filter("retry").count()
+
+
+def test_init_tables_creates_only_missing_ones(spark, small_root):
+    from leadflow.sources.setup import init_tables, policy_from_settings
+    root = new_run_dir(spark, "test-init")
+    created = init_tables(spark, root)
+    assert "lead_state" in created and "config" in created
+    assert init_tables(spark, root) == []
+    assert policy_from_settings(spark, root).segment_threshold == DEFAULT_POLICY.segment_threshold
+    assert policy_from_settings(spark, small_root) == DEFAULT_POLICY
+    assert queries.top_up_plan(spark, root).count() == 0
