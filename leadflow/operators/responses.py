@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import content_uuid, is_success, minutes_between, pct
-from leadflow.operators.scan import lookup_at_rank, prefix_scan
+from leadflow.operators.scan import prefix_scan
+from leadflow.session import ensure_checkpoint_dir
 
 # Patterns that find a request id in a response body, tried in this order.
 REQUEST_ID_PATTERNS = [
@@ -45,11 +46,17 @@ def _chunk():
 
 
 def _attempts_after(responses: DataFrame, trips: DataFrame, seq_col: str) -> DataFrame:
-    """Per run: total attempts and attempts with ``seq`` beyond the run's ``seq_col`` in ``trips``."""
-    j = responses.select("run_id", "seq").join(trips.select("run_id", seq_col), "run_id", "left")
+    """Per run: total attempts, attempts with ``seq`` beyond the run's ``seq_col``, and the ``trips`` columns.
+
+    ``trips`` holds at most one row per run, so its columns pass through the
+    aggregate unchanged and ``trips`` is read once.
+    """
+    extra = [c for c in trips.columns if c != "run_id"]
+    j = responses.select("run_id", "seq").join(trips, "run_id", "left")
     return j.groupBy("run_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
-        F.count_if(F.coalesce(F.col("seq") > F.col(seq_col), F.lit(False))).cast("bigint").alias("attempts_after"))
+        F.count_if(F.coalesce(F.col("seq") > F.col(seq_col), F.lit(False))).cast("bigint").alias("attempts_after"),
+        *[F.max(c).alias(c) for c in extra])
 
 
 def failure_bursts(responses: DataFrame, window: int = 10, window_failures: int = 8,
@@ -59,25 +66,43 @@ def failure_bursts(responses: DataFrame, window: int = 10, window_failures: int
     It trips when the last ``window`` attempts (a full window) hold more than
     ``window_failures`` failures, or when ``rate_limit_hits`` 429s came since
     the latest success. The window test wins when both hold.
+
+    One chunked scan numbers the attempts and counts successes and 429s so
+    far. Successes cut a run into groups (a success and the failures after
+    it); one aggregate per group gives where it starts and its 429 count
+    there. The last ``window`` attempts hold more than ``window_failures``
+    failures exactly when the success before the latest one lies outside
+    them, and the 429s since the latest success are the count now minus the
+    count at the start of its group.
     """
     ok = is_success("status_code")
     r = responses.withColumn("_ok", ok)
-    s1 = prefix_scan(r, ["run_id"], _run_order(), _chunk(),
-                     sums={"_fails": F.when(~F.col("_ok"), 1).otherwise(0),
-                           "_q429": F.when(F.col("status_code") == 429, 1).otherwise(0)})
-    # 429s up to the latest success: the running 429 count is non-decreasing, so it is its running maximum over successes.
-    s2 = prefix_scan(s1, ["run_id"], _run_order(), _chunk(),
-                     maxes={"_q_at_ok": F.when(F.col("_ok"), F.col("_q429"))}, rank="_rank2")
-    s3 = lookup_at_rank(s2, ["run_id"], "rank", window, {"_fails_before": "_fails"})
-    in_window = F.col("_fails") - F.coalesce(F.col("_fails_before"), F.lit(0))
-    window_trip = (F.col("rank") >= window) & (in_window > window_failures)
-    rate_trip = (F.col("_q429") - F.coalesce(F.col("_q_at_ok"), F.lit(0))) >= rate_limit_hits
-    tripped = s3.filter(window_trip | rate_trip).withColumn(
+    s = prefix_scan(r, ["run_id"], _run_order(), _chunk(),
+                    sums={"_succ": F.when(F.col("_ok"), 1).otherwise(0),
+                          "_q429": F.when(F.col("status_code") == 429, 1).otherwise(0)}, keys_not_null=True)
+    # The scanned rows feed three branches; checkpointing them to the shared folder scans the log once.
+    ensure_checkpoint_dir(responses.sparkSession)
+    s = s.select("run_id", "seq", "rank", "_succ", "_q429").checkpoint()
+    groups = s.groupBy("run_id", "_succ").agg(F.min("rank").alias("_g_first"), F.min("_q429").alias("_g_q429"))
+    cur = groups.select(F.col("run_id").alias("_c_run"), F.col("_succ").alias("_c_succ"), "_g_q429")
+    # A full window trips when it holds at most this many successes.
+    allowed = window - window_failures - 1
+    prev = groups.select(F.col("run_id").alias("_p_run"), (F.col("_succ") + max(allowed, 0)).alias("_p_succ"),
+                         F.col("_g_first").alias("_prev_success_rank"))
+    j = s.join(cur, (s["run_id"] == cur["_c_run"]) & (s["_succ"] == cur["_c_succ"]), "left")
+    j = j.join(prev, (j["run_id"] == prev["_p_run"]) & (j["_succ"] == prev["_p_succ"]), "left")
+    # The success that would be one too many in the window is the (allowed + 1)-th latest one.
+    window_trip = (F.lit(allowed >= 0) & (F.col("rank") >= window)
+                   & ((F.col("_succ") <= allowed)
+                      | F.coalesce(F.col("_prev_success_rank") <= F.col("rank") - window, F.lit(False))))
+    since_ok = F.col("_q429") - F.when(F.col("_succ") >= 1, F.col("_g_q429")).otherwise(F.lit(0))
+    rate_trip = since_ok >= rate_limit_hits
+    tripped = j.filter(window_trip | rate_trip).withColumn(
         "_reason", F.when(window_trip, F.lit("window")).otherwise(F.lit("rate_limit")))
     first = tripped.groupBy("run_id").agg(F.min(F.struct("rank", "seq", "_reason")).alias("_t"))
     first = first.select("run_id", F.col("_t.seq").alias("trip_seq"), F.col("_t._reason").alias("trip_reason"))
-    counts = _attempts_after(responses, first, "trip_seq")
-    return counts.join(first, "run_id", "left").select("run_id", "attempts", "trip_seq", "trip_reason", "attempts_after")
+    return _attempts_after(responses, first, "trip_seq").select("run_id", "attempts", "trip_seq", "trip_reason",
+                                                                 "attempts_after")
 
 
 def failure_rate_cutoff(responses: DataFrame, min_attempts: int = 5, max_rate: float = 0.8) -> DataFrame:
@@ -87,13 +112,13 @@ def failure_rate_cutoff(responses: DataFrame, min_attempts: int = 5, max_rate: f
     cannot themselves be the cutoff.
     """
     r = responses.withColumn("_fail", F.when(~is_success("status_code"), 1).otherwise(0))
-    s = prefix_scan(r, ["run_id"], _run_order(), _chunk(), sums={"_fails": F.col("_fail")})
+    s = prefix_scan(r, ["run_id"], _run_order(), _chunk(), sums={"_fails": F.col("_fail")}, keys_not_null=True)
     s = s.withColumn("_rate", F.col("_fails") / F.col("rank"))
     cand = s.filter((F.col("rank") > min_attempts) & (F.col("_rate") > max_rate) & ~F.col("status_code").isin(400, 0))
     first = cand.groupBy("run_id").agg(F.min(F.struct("rank", "seq", "_rate")).alias("_c"))
     first = first.select("run_id", F.col("_c.seq").alias("cutoff_seq"), F.col("_c._rate").alias("rate_at_cutoff"))
-    counts = _attempts_after(responses, first, "cutoff_seq")
-    return counts.join(first, "run_id", "left").select("run_id", "cutoff_seq", "rate_at_cutoff", "attempts_after")
+    return _attempts_after(responses, first, "cutoff_seq").select("run_id", "cutoff_seq", "rate_at_cutoff",
+                                                                   "attempts_after")
 
 
 def dead_letters_from_failures(responses: DataFrame, text_chars: int = 500, payload_chars: int = 500) -> DataFrame:

@@ -19,13 +19,15 @@ from pyspark.sql.window import Window
 
 def prefix_scan(df: DataFrame, group: Sequence[str], order: Sequence[Column], chunk: Column,
                 sums: Mapping[str, Column] | None = None, maxes: Mapping[str, Column] | None = None,
-                rank: str = "rank") -> DataFrame:
+                rank: str = "rank", keys_not_null: bool = False) -> DataFrame:
     """Adds ``rank`` (1-based row number within the group in ``order``) and inclusive running values.
 
     ``chunk`` must be non-decreasing along ``order`` within a group, e.g.
     ``floor(seq / 4096)``. ``sums`` and ``maxes`` map output names to the
     per-row values to accumulate; NULL values count as 0 in sums and are
-    ignored by maxima.
+    ignored by maxima. With ``keys_not_null`` (group and chunk never NULL)
+    the chunk offsets join on plain equality, which reuses the partitioning
+    of the in-chunk window instead of shuffling the rows again.
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
@@ -54,9 +56,12 @@ def prefix_scan(df: DataFrame, group: Sequence[str], order: Sequence[Column], ch
     for n in maxes:
         x = x.withColumn(f"_in_m_{n}", F.max(f"_m_{n}").over(inside))
 
-    cond = [x[k].eqNullSafe(offsets[k]) for k in keys]
-    j = x.join(offsets, cond, "left")
-    out = j.select(*[x[c] for c in x.columns], *[offsets[c] for c in offsets.columns if c not in keys])
+    if keys_not_null:
+        out = x.join(offsets, keys, "left")
+    else:
+        cond = [x[k].eqNullSafe(offsets[k]) for k in keys]
+        j = x.join(offsets, cond, "left")
+        out = j.select(*[x[c] for c in x.columns], *[offsets[c] for c in offsets.columns if c not in keys])
     out = out.withColumn(rank, (F.col("_off_n") + F.col("_r_in")).cast("bigint"))
     for n in sums:
         out = out.withColumn(n, F.col(f"_off_s_{n}") + F.col(f"_in_s_{n}"))
