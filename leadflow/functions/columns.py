@@ -145,7 +145,7 @@ def domain_of(email: Column | str) -> Column:
     return F.get(F.split(col(email), "@"), 1)
 
 
-# Status names of the sequencer's lead codes, as the live pipeline reads them.
+# Status names of the sequencer's lead codes, as the drain and inventory read them.
 LIVE_STATUS_NAMES = {1: "active", 2: "paused", 3: "completed", -1: "bounced", -2: "unsubscribed", -3: "skipped"}
 # Status names the reconciliation job uses for the same codes.
 RECONCILE_STATUS_NAMES = {1: "active", 2: "active", 6: "active", 3: "completed", 4: "unsubscribed",

@@ -264,7 +264,7 @@ def drain_queue(state: DataFrame, campaigns: DataFrame, now: datetime, k: int =
                 recheck_hours: int = DEFAULT_POLICY.recheck_hours) -> DataFrame:
     """The next ``k`` due rows in queue order, then one row per lead id, with 0-based ``queue_pos``.
 
-    Ids are de-duplicated after the limit, as the live queue does, and rows
+    Ids are de-duplicated after the limit, so the queue never grows past ``k``, and rows
     without an id are dropped since they cannot be looked up.
     """
     top = due_rows(state, campaigns, now, recheck_hours).orderBy(*queue_order()).limit(k)
