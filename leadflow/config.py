@@ -1,8 +1,8 @@
 """Run parameters of the outreach cycles.
 
-``Policy`` carries every tunable the jobs use, with the defaults of the live
-pipeline. ``AS_OF`` is the clock the bundled snapshot tables are consistent
-with; pass your own ``now`` when running against live tables.
+``Policy`` carries every tunable the jobs use, with production defaults.
+``AS_OF`` is the clock the bundled snapshot tables are consistent with; pass
+your own ``now`` when running against live tables.
 """
 
 from __future__ import annotations
