@@ -57,6 +57,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "__float__") and not isinstance(v, str):
         return round(float(v), 6)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
