@@ -149,9 +149,18 @@ def explain_eligibility(addresses: DataFrame | None, leads: DataFrame, dnc: Data
     of the pool. Every side is reduced to one row per address before the
     left joins, so no join fans out.
     """
+    listed = addresses is not None
     if addresses is None:
         addresses = leads.select(clean_email("email").alias("email"))
     wanted = addresses.select(clean_email("email").alias("email")).filter(F.col("email").isNotNull()).distinct()
+    if listed:
+        # Rows of other addresses cannot change any answer, so a short list only groups its own rows.
+        keys = wanted.select(F.col("email").alias("_want"))
+
+        def mine(df: DataFrame) -> DataFrame:
+            return df.join(keys, clean_email(df["email"]) == keys["_want"], "left_semi")
+
+        leads, state, history, blocked = mine(leads), mine(state), mine(history), mine(blocked)
 
     src = (leads.withColumn("_addr", clean_email("email")).filter(F.col("_addr").isNotNull())
                 .groupBy("_addr").agg(

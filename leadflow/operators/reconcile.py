@@ -274,25 +274,32 @@ def lead_profiles(addresses: DataFrame | None, state: DataFrame, history: DataFr
     Lists are sorted arrays built per address; the error list is cut to the
     newest ``error_k`` per address before it is collected.
     """
+    listed = addresses is not None
     if addresses is None:
         addresses = state.select("email")
     wanted = addresses.select(clean_email("email").alias("_addr")).filter(F.col("_addr").isNotNull()).distinct()
 
-    st = state.groupBy(clean_email("email").alias("_addr")).agg(F.sort_array(F.collect_list(F.struct(
+    def mine(df: DataFrame, restrict: bool = True) -> DataFrame:
+        # Only rows of the requested addresses are grouped: a short list never aggregates the whole table.
+        keyed = df.withColumn("_addr", clean_email("email"))
+        return keyed.join(wanted, "_addr", "left_semi") if restrict else keyed
+
+    state = mine(state, restrict=listed)
+    history, dead_letters, dnc, items = mine(history), mine(dead_letters), mine(dnc), mine(items)
+    st = state.groupBy("_addr").agg(F.sort_array(F.collect_list(F.struct(
         F.col("added_at").alias("_k"), "campaign_id", "status", "lead_id", "added_at", "updated_at"))).alias("_states"))
     st = st.select("_addr", F.transform("_states", lambda x: F.struct(
         x["campaign_id"].alias("campaign_id"), x["status"].alias("status"), x["lead_id"].alias("lead_id"),
         x["added_at"].alias("added_at"), x["updated_at"].alias("updated_at"))).alias("states"))
 
     newest_first = F.coalesce(-F.unix_micros("completed_at"), F.lit(9223372036854775807))
-    hi = history.groupBy(clean_email("email").alias("_addr")).agg(F.sort_array(F.collect_list(F.struct(
+    hi = history.groupBy("_addr").agg(F.sort_array(F.collect_list(F.struct(
         newest_first.alias("_k"), "campaign_id", "status_final", "completed_at"))).alias("_hist"))
     hi = hi.select("_addr", F.transform("_hist", lambda x: F.struct(
         x["campaign_id"].alias("campaign_id"), x["status_final"].alias("status_final"),
         x["completed_at"].alias("completed_at"))).alias("history"))
 
-    dl = dead_letters.withColumn("_addr", clean_email("email")).filter(F.col("_addr").isNotNull())
-    dl = top_k_per(dl, ["_addr"], [F.col("occurred_at").desc_nulls_last(), F.col("id").asc()], error_k, name="_er")
+    dl = top_k_per(dead_letters, ["_addr"], [F.col("occurred_at").desc_nulls_last(), F.col("id").asc()], error_k, name="_er")
     er = dl.groupBy("_addr").agg(F.sort_array(F.collect_list(F.struct(
         "_er", "occurred_at", "phase", "error_text"))).alias("_err"))
     er = er.select("_addr", F.transform("_err", lambda x: F.struct(

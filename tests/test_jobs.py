@@ -199,3 +199,18 @@ def test_init_tables_creates_only_missing_ones(spark, small_root):
     assert policy_from_settings(spark, root).segment_threshold == DEFAULT_POLICY.segment_threshold
     assert policy_from_settings(spark, small_root) == DEFAULT_POLICY
     assert queries.top_up_plan(spark, root).count() == 0
+
+
+def test_address_lists_give_the_rows_of_the_full_reports(spark, small_root):
+    from leadflow.sources.tables import Tables
+    t = Tables(spark, small_root)
+    picked = [r["email"] for r in t.state.select("email").distinct().orderBy("email").limit(5).collect()]
+    picked.append("nobody@nowhere.test")  # made up: an address in no table
+    listed = spark.createDataFrame([(e,) for e in picked], "email STRING")
+    for fn in (queries.explain_eligibility, queries.lead_profiles):
+        full = {r["email"]: r for r in fn(spark, small_root).collect()}
+        some = {r["email"]: r for r in fn(spark, small_root, addresses=listed).collect()}
+        for email, row in some.items():
+            if email in full:
+                assert row == full[email], (fn.__name__, email)
+        assert "nobody@nowhere.test" in some
