@@ -123,7 +123,11 @@ def merge_outcomes(state: DataFrame, drained: DataFrame, now: datetime) -> DataF
     now_ts = ts_lit(now)
     updated = update_rows(state, changes, [(clean_email("email"), "_c_addr"), (F.col("campaign_id"), "_c_cid")],
                           {"status": F.col("_c_reason"), "updated_at": now_ts})
-    keys = state.select(clean_email("email").alias("_s_addr"), F.col("campaign_id").alias("_s_cid")).distinct()
+    # Keys of state rows the batch touches: cut to the batch's keys before the distinct, so no full-state shuffle.
+    wanted = batch.select(F.col("_addr").alias("_w_addr"), F.col("campaign_id").alias("_w_cid"))
+    keyed = state.select(clean_email("email").alias("_s_addr"), F.col("campaign_id").alias("_s_cid"))
+    keys = keyed.join(wanted, (keyed["_s_addr"] == wanted["_w_addr"]) & (keyed["_s_cid"] == wanted["_w_cid"]),
+                      "left_semi").distinct()
     fresh = batch.join(keys, (batch["_addr"] == keys["_s_addr"]) & (batch["campaign_id"] == keys["_s_cid"]), "left_anti")
     inserts = as_state_rows(fresh.select("email", "campaign_id", "lead_id", F.col("reason").alias("status"),
                                          now_ts.alias("added_at"), now_ts.alias("updated_at")))
@@ -269,7 +273,10 @@ def mark_pending(state: DataFrame, gated: DataFrame, now: datetime) -> DataFrame
         "verification_status": F.lit("pending"), "verification_triggered_at": now_ts,
         "verification_attempts": (F.coalesce(F.col("verification_attempts"), F.lit(0)) + 1).cast("bigint"),
         "updated_at": now_ts})
-    keys = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id")).distinct()
+    wanted = batch.select(F.col("email").alias("_w_email"), F.col("lead_id").alias("_w_id"))
+    keyed = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id"))
+    keys = keyed.join(wanted, (keyed["_s_email"] == wanted["_w_email"]) & (keyed["_s_id"] == wanted["_w_id"]),
+                      "left_semi").distinct()
     fresh = batch.join(keys, (batch["email"] == keys["_s_email"]) & (batch["lead_id"] == keys["_s_id"]), "left_anti")
     inserts = as_state_rows(fresh.select(
         "*", F.lit("active").alias("status"), now_ts.alias("added_at"), now_ts.alias("updated_at"),
@@ -280,7 +287,10 @@ def mark_pending(state: DataFrame, gated: DataFrame, now: datetime) -> DataFrame
 
 def complete_deletions_by_campaign(state: DataFrame, succeeded: DataFrame, now: datetime) -> DataFrame:
     """Removal successes whose (email, lead id) matched no row, applied on (email, ``campaign_id``) instead."""
-    keys = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id")).distinct()
+    wanted = succeeded.select(F.col("email").alias("_w_email"), F.col("lead_id").alias("_w_id"))
+    keyed = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id"))
+    keys = keyed.join(wanted, (keyed["_s_email"] == wanted["_w_email"]) & (keyed["_s_id"] == wanted["_w_id"]),
+                      "left_semi").distinct()
     unmatched = succeeded.join(keys, (succeeded["email"] == keys["_s_email"]) & (succeeded["lead_id"] == keys["_s_id"]),
                                "left_anti")
     changes = unmatched.select(F.col("email").alias("_c_email"), F.col("campaign_id").alias("_c_cid")).distinct()

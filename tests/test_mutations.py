@@ -131,3 +131,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == one == many
+
+
+def test_mark_pending_upserts_on_email_and_lead_id(spark, state):
+    from leadflow.operators.mutations import mark_pending
+    gated = spark.createDataFrame([("b@shop.test", "id-b", "c1"), ("n@shop.test", "id-n", "c3"),
+                                   ("n@shop.test", "id-n", "c3")], "email STRING, lead_id STRING, campaign_id STRING")
+    out = mark_pending(state, gated, NOW)
+    rows = out.filter(F.col("verification_status") == "pending").collect()
+    assert sorted((r["email"], r["verification_attempts"]) for r in rows) == [
+        ("b@shop.test", 1), ("b@shop.test", 1), ("n@shop.test", 1)]
+    assert out.count() == state.count() + 1
+    again = mark_pending(out, gated, NOW)
+    assert again.count() == out.count()
