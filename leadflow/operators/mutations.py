@@ -154,7 +154,10 @@ def append_history(history: DataFrame, rows: DataFrame) -> DataFrame:
     """``history`` plus the rows whose (email, sequence, campaign, completion time) is new, NULL-safe."""
     keys = ["email", "sequence_name", "campaign_id", "completed_at"]
     batch = rows.dropDuplicates(keys)
-    seen = history.select(*[F.col(k).alias(f"_h_{k}") for k in keys]).distinct()
+    # Only history rows of the batch's addresses can repeat a batch key: cut to them before the distinct.
+    addrs = batch.select(F.col("email").alias("_b_email")).distinct()
+    seen = history.join(addrs, history["email"].eqNullSafe(addrs["_b_email"]), "left_semi")
+    seen = seen.select(*[F.col(k).alias(f"_h_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
         c = batch[k].eqNullSafe(seen[f"_h_{k}"])
@@ -174,8 +177,9 @@ def unsubscribe_rows(finished: DataFrame, now: datetime, source: str = "drain")
 
 def append_suppressions(dnc: DataFrame, rows: DataFrame) -> DataFrame:
     """``dnc`` plus rows whose lower-cased address has no active entry yet."""
-    present = (dnc.filter(F.coalesce(F.col("is_active"), F.lit(True)))
-                  .select(F.lower("email").alias("_d")).filter(F.col("_d").isNotNull()).distinct())
+    wanted = rows.select(F.lower("email").alias("_w")).filter(F.col("_w").isNotNull()).distinct()
+    active = dnc.filter(F.coalesce(F.col("is_active"), F.lit(True))).select(F.lower("email").alias("_d"))
+    present = active.join(wanted, active["_d"] == wanted["_w"], "left_semi").distinct()
     new = rows.join(present, F.lower(rows["email"]) == present["_d"], "left_anti")
     return dnc.unionByName(new.select(*dnc.columns))
 
@@ -184,7 +188,8 @@ def block_addresses(blocked: DataFrame, emails: DataFrame, reason: str, now: dat
                     source: str = "verification") -> DataFrame:
     """``blocked`` plus one row per address (column ``email``) not yet present, compared lower-trimmed."""
     batch = emails.select(clean_email("email").alias("email")).filter(F.col("email").isNotNull()).distinct()
-    present = blocked.select(clean_email("email").alias("_b")).distinct()
+    listed = blocked.select(clean_email("email").alias("_b"))
+    present = listed.join(batch, listed["_b"] == batch["email"], "left_semi").distinct()
     new = batch.join(present, batch["email"] == present["_b"], "left_anti")
     return blocked.unionByName(new.select("email", F.lit(reason).alias("reason"), ts_lit(now).alias("added_at"),
                                           F.lit(source).alias("source")))
