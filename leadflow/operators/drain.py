@@ -224,7 +224,7 @@ def active_campaign_ids(campaigns: DataFrame) -> DataFrame:
 def queue_flags(state: DataFrame, campaigns: DataFrame, now: datetime,
                 recheck_hours: int = DEFAULT_POLICY.recheck_hours) -> DataFrame:
     """State rows with ``status_ok``, ``campaign_ok`` and ``due`` (NULL comparisons are false)."""
-    active = F.broadcast(active_campaign_ids(campaigns))
+    active = active_campaign_ids(campaigns)
     j = state.join(active, state["campaign_id"] == active["_active_cid"], "left")
     check = F.col("last_drain_check")
     return (j.withColumn("status_ok", F.coalesce(F.col("status").isin("active", "pending"), F.lit(False)))

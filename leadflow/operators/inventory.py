@@ -16,8 +16,8 @@ INVENTORY_FIELDS = ["id", "status", "campaign_id"]
 
 
 def _with_campaign_flags(latest: DataFrame, campaigns: DataFrame) -> DataFrame:
-    # The campaign table has one row per campaign, so broadcasting it is always safe.
-    flags = F.broadcast(campaigns.select(F.col("campaign_id").alias("_cid"), F.col("is_active").alias("_live")).distinct())
+    # One row per campaign: Spark broadcasts it while its measured size is under the threshold.
+    flags = (campaigns.select(F.col("campaign_id").alias("_cid"), F.col("is_active").alias("_live")).distinct())
     j = latest.join(flags, latest["campaign_id"] == flags["_cid"], "left")
     return j.withColumn("_in_inventory", F.coalesce(F.col("status").isin(1, 2) & F.col("_live"), F.lit(False)))
 

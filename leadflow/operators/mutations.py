@@ -140,7 +140,7 @@ def history_rows(finished: DataFrame, campaigns: DataFrame, now: datetime) -> Da
     The completion time is ``finished.completed_at`` when given (an event's
     own time), else ``now``.
     """
-    names = F.broadcast(campaigns.select(F.col("campaign_id").alias("_cid"),
+    names = (campaigns.select(F.col("campaign_id").alias("_cid"),
                                          F.coalesce(F.col("segment"), F.col("campaign_name")).alias("_seq")))
     done = finished.filter(F.col("reason").isin("completed", "replied"))
     j = done.join(names, done["campaign_id"] == names["_cid"], "left")

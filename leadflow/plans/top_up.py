@@ -79,7 +79,7 @@ def plan_top_up(leads: DataFrame, dnc: DataFrame, state: DataFrame, history: Dat
     best = top_k(first_per_address, order, policy.leads_per_run)
     target = F.broadcast(sizing.select(F.col("target").alias("_target")))
     picked = best.crossJoin(target).filter(F.col("rank") <= F.col("_target"))
-    routes = F.broadcast(campaign_routes(campaigns))
+    routes = campaign_routes(campaigns)
     segment = assign_segment("estimated_sales_yearly", policy.segment_threshold)
     picked = picked.withColumn("segment", segment)
     picked = picked.join(routes, picked["segment"] == routes["_route_segment"], "left")
