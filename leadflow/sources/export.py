@@ -73,7 +73,7 @@ def ingest_pages(pages: DataFrame, campaign: str | None = None) -> Ingested:
     has_id = non_empty("id")
     quarantine = items.filter(~has_id).select(
         "page_id", "export_id", "page_no", "pos", F.lit("missing_id").alias("reason"),
-        F.to_json(F.struct(*[F.col(f) for f in ITEM_FIELDS])).alias("record"))
+        F.to_json(F.struct(*[F.col(f) for f in ITEM_FIELDS]), {"ignoreNullFields": "false"}).alias("record"))
     return Ingested(typed.filter(has_id), quarantine)
 
 

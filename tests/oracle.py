@@ -12,7 +12,7 @@ import duckdb
 
 import leadflow
 
-SQL_DIRS = [Path(leadflow.__file__).parent / d for d in ("operators/sql", "plans/sql", "streaming/sql")]
+SQL_DIRS = [Path(leadflow.__file__).parent / d for d in ("operators/sql", "plans/sql", "streaming/sql", "sources/sql")]
 
 
 def oracle_text(name: str) -> str:
