@@ -146,8 +146,8 @@ def explain_eligibility(addresses: DataFrame | None, leads: DataFrame, dnc: Data
     """Per address, each reason it is or is not ready.
 
     ``addresses`` has a column ``email``; by default every distinct address
-    of the pool. Every side is reduced to one row per address before the
-    left joins, so no join fans out.
+    of the pool. All sides are unioned and reduced by one aggregate on the
+    address, so nothing fans out and the address is shuffled once.
     """
     listed = addresses is not None
     if addresses is None:
@@ -162,41 +162,56 @@ def explain_eligibility(addresses: DataFrame | None, leads: DataFrame, dnc: Data
 
         leads, state, history, blocked = mine(leads), mine(state), mine(history), mine(blocked)
 
-    src = (leads.withColumn("_addr", clean_email("email")).filter(F.col("_addr").isNotNull())
-                .groupBy("_addr").agg(
-                    F.bool_or(F.coalesce(F.col("has_email"), F.lit(False))).alias("has_email"),
-                    F.max(F.to_date(parse_strict_utc("klaviyo_installed_at"))).alias("_install"),
-                    F.max("estimated_sales_yearly").alias("_sales"),
-                    F.lit(True).alias("in_source")))
+    # Every side becomes rows of (address, facts) in one union, reduced by a single aggregate on the address:
+    # one shuffle of the combined rows instead of a shuffle per joined side.
+    facts = {"_in_source": "boolean", "_has_email": "boolean", "_install": "date", "_sales": "bigint",
+             "_suppressed": "boolean", "_blocked": "boolean", "_enrolled": "boolean", "_completed": "timestamp",
+             "_ready": "boolean", "_wanted": "boolean"}
+
+    def side(df: DataFrame, addr, **values) -> DataFrame:
+        cols = [addr.alias("_addr")]
+        for name, dtype in facts.items():
+            cols.append((values[name] if name in values else F.lit(None)).cast(dtype).alias(name))
+        return df.select(*cols)
+
     sup_emails, sup_domains = suppression_keys(dnc)
-    by_email = sup_emails.select(F.col("key").alias("_addr"))
     lead_rows = leads.select(clean_email("email").alias("_addr"), F.lower("platform_domain").alias("_dom"))
-    by_domain = lead_rows.join(sup_domains, lead_rows["_dom"] == sup_domains["key"], "left_semi").select("_addr")
-    suppressed = by_email.unionByName(by_domain).distinct().withColumn("suppressed", F.lit(True))
-    blocked_k = blocked.select(clean_email("email").alias("_addr")).distinct().withColumn("blocked", F.lit(True))
-    enrolled = (state.filter(F.col("status") == "active").select(clean_email("email").alias("_addr"))
-                     .distinct().withColumn("enrolled", F.lit(True)))
-    completed = history.groupBy(clean_email("email").alias("_addr")).agg(F.max("completed_at").alias("last_completed"))
-    ready = (ready_leads(eligible_leads(leads, dnc), state, history, now, threshold, cooldown_days)
-             .select(strip_blanks("email").alias("_addr")).distinct().withColumn("ready", F.lit(True)))
-
-    out = wanted.withColumnRenamed("email", "_addr")
-    for side in (src, suppressed, blocked_k, enrolled, completed, ready):
-        out = out.join(side, "_addr", "left")
+    by_domain = lead_rows.join(sup_domains, lead_rows["_dom"] == sup_domains["key"], "left_semi")
+    ready = ready_leads(eligible_leads(leads, dnc), state, history, now, threshold, cooldown_days)
+    parts = [
+        side(leads, clean_email("email"), _in_source=F.lit(True),
+             _has_email=F.coalesce(F.col("has_email"), F.lit(False)),
+             _install=F.to_date(parse_strict_utc("klaviyo_installed_at")), _sales=F.col("estimated_sales_yearly")),
+        side(sup_emails, F.col("key"), _suppressed=F.lit(True)),
+        side(by_domain, F.col("_addr"), _suppressed=F.lit(True)),
+        side(blocked, clean_email("email"), _blocked=F.lit(True)),
+        side(state.filter(F.col("status") == "active"), clean_email("email"), _enrolled=F.lit(True)),
+        side(history, clean_email("email"), _completed=F.col("completed_at")),
+        side(ready, strip_blanks("email"), _ready=F.lit(True)),
+    ]
+    if listed:
+        parts.append(side(wanted, F.col("email"), _wanted=F.lit(True)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    per = rows.filter(F.col("_addr").isNotNull()).groupBy("_addr").agg(
+        *[(F.max(n) if facts[n] in ("date", "bigint", "timestamp") else F.bool_or(n)).alias(n) for n in facts])
+    wanted_flag = F.col("_wanted") if listed else F.col("_in_source")
+    out = per.filter(F.coalesce(wanted_flag, F.lit(False)))
     today = date_lit(now)
-    in_source = F.coalesce(F.col("in_source"), F.lit(False))
+    in_source = F.coalesce(F.col("_in_source"), F.lit(False))
     return out.select(
         F.col("_addr").alias("email"),
         in_source.alias("in_source"),
-        F.coalesce(F.col("has_email"), F.lit(False)).alias("has_email"),
+        F.coalesce(F.col("_has_email"), F.lit(False)).alias("has_email"),
         F.datediff(today, F.col("_install")).cast("int").alias("install_days"),
         F.when(in_source, assign_segment("_sales", threshold)).alias("segment"),
-        F.coalesce(F.col("suppressed"), F.lit(False)).alias("suppressed"),
-        F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"),
-        F.coalesce(F.col("enrolled"), F.lit(False)).alias("enrolled"),
-        F.col("last_completed"),
-        F.coalesce(F.datediff(today, F.to_date("last_completed")) < cooldown_days, F.lit(False)).alias("in_cooldown"),
-        F.coalesce(F.col("ready"), F.lit(False)).alias("ready"),
+        F.coalesce(F.col("_suppressed"), F.lit(False)).alias("suppressed"),
+        F.coalesce(F.col("_blocked"), F.lit(False)).alias("blocked"),
+        F.coalesce(F.col("_enrolled"), F.lit(False)).alias("enrolled"),
+        F.col("_completed").alias("last_completed"),
+        F.coalesce(F.datediff(today, F.to_date("_completed")) < cooldown_days, F.lit(False)).alias("in_cooldown"),
+        F.coalesce(F.col("_ready"), F.lit(False)).alias("ready"),
     )
 
 
