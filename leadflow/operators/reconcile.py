@@ -271,8 +271,9 @@ def lead_profiles(addresses: DataFrame | None, state: DataFrame, history: DataFr
                   dnc: DataFrame, items: DataFrame, error_k: int = 10) -> DataFrame:
     """Everything known per address (lower-cased, trimmed): state rows, history, last errors, suppression, remote status.
 
-    Lists are sorted arrays built per address; the error list is cut to the
-    newest ``error_k`` per address before it is collected.
+    Lists are sorted arrays built per address by one aggregate over all
+    sources; the error list is cut to the newest ``error_k`` per address
+    before it is collected.
     """
     listed = addresses is not None
     if addresses is None:
@@ -286,39 +287,52 @@ def lead_profiles(addresses: DataFrame | None, state: DataFrame, history: DataFr
 
     state = mine(state, restrict=listed)
     history, dead_letters, dnc, items = mine(history), mine(dead_letters), mine(dnc), mine(items)
-    st = state.groupBy("_addr").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("added_at").alias("_k"), "campaign_id", "status", "lead_id", "added_at", "updated_at"))).alias("_states"))
-    st = st.select("_addr", F.transform("_states", lambda x: F.struct(
-        x["campaign_id"].alias("campaign_id"), x["status"].alias("status"), x["lead_id"].alias("lead_id"),
-        x["added_at"].alias("added_at"), x["updated_at"].alias("updated_at"))).alias("states"))
+    errors = top_k_per(dead_letters, ["_addr"], [F.col("occurred_at").desc_nulls_last(), F.col("id").asc()], error_k,
+                       name="_er")
 
+    # Each source becomes rows of (address, one kind of fact); one aggregate on the address builds every list,
+    # so the address is shuffled once instead of once per joined side. Sort keys lead each struct.
     newest_first = F.coalesce(-F.unix_micros("completed_at"), F.lit(9223372036854775807))
-    hi = history.groupBy("_addr").agg(F.sort_array(F.collect_list(F.struct(
-        newest_first.alias("_k"), "campaign_id", "status_final", "completed_at"))).alias("_hist"))
-    hi = hi.select("_addr", F.transform("_hist", lambda x: F.struct(
-        x["campaign_id"].alias("campaign_id"), x["status_final"].alias("status_final"),
-        x["completed_at"].alias("completed_at"))).alias("history"))
-
-    dl = top_k_per(dead_letters, ["_addr"], [F.col("occurred_at").desc_nulls_last(), F.col("id").asc()], error_k, name="_er")
-    er = dl.groupBy("_addr").agg(F.sort_array(F.collect_list(F.struct(
-        "_er", "occurred_at", "phase", "error_text"))).alias("_err"))
-    er = er.select("_addr", F.transform("_err", lambda x: F.struct(
-        x["occurred_at"].alias("occurred_at"), x["phase"].alias("phase"), x["error_text"].alias("error_text"))).alias("errors"))
-
-    sup = dnc.select(clean_email("email").alias("_addr")).filter(F.col("_addr").isNotNull()).distinct().withColumn(
-        "suppressed", F.lit(True))
-    remote = keep_first(items.withColumn("_addr", clean_email("email")).filter(F.col("_addr").isNotNull()),
-                        ["_addr"], latest_page_order()).select("_addr", F.col("status").alias("remote_status"))
-
-    out = wanted
-    for side in (st, hi, er, sup, remote):
-        out = out.join(side, "_addr", "left")
-
-    def empty(c: str, df: DataFrame):
-        return F.coalesce(F.col(c), F.array().cast(df.schema[c].dataType)).alias(c)
-
-    return out.select(F.col("_addr").alias("email"), empty("states", st), empty("history", hi), empty("errors", er),
-                      F.coalesce(F.col("suppressed"), F.lit(False)).alias("suppressed"), "remote_status")
+    kinds = {
+        "_st": F.struct(F.col("added_at").alias("_k"), "campaign_id", "status", "lead_id", "added_at", "updated_at"),
+        "_hi": F.struct(newest_first.alias("_k"), "campaign_id", "status_final", "completed_at"),
+        "_er": F.struct(F.col("_er").alias("_k"), "occurred_at", "phase", "error_text"),
+        "_rm": F.struct("fetched_at", "page_id", "pos", "status"),
+    }
+    sources = {"_st": state, "_hi": history, "_er": errors, "_rm": items}
+    types = {k: sources[k].select(v).schema[0].dataType for k, v in kinds.items()}
+
+    def part(df: DataFrame, **values) -> DataFrame:
+        cols = [F.col("_addr")]
+        for k, dtype in types.items():
+            cols.append((values[k] if k in values else F.lit(None).cast(dtype)).alias(k))
+        cols.append((values["_sup"] if "_sup" in values else F.lit(None).cast("boolean")).alias("_sup"))
+        cols.append((values["_want"] if "_want" in values else F.lit(None).cast("boolean")).alias("_want"))
+        return df.select(*cols)
+
+    rows = part(state, _st=kinds["_st"], _want=F.lit(not listed))
+    for df, kind in ((history, "_hi"), (errors, "_er"), (items, "_rm")):
+        rows = rows.unionByName(part(df, **{kind: kinds[kind]}))
+    rows = rows.unionByName(part(dnc, _sup=F.lit(True)))
+    if listed:
+        rows = rows.unionByName(part(wanted, _want=F.lit(True)))
+    per = rows.filter(F.col("_addr").isNotNull()).groupBy("_addr").agg(
+        *[F.sort_array(F.collect_list(k)).alias(k) for k in ("_st", "_hi", "_er")],
+        F.max("_rm").alias("_rm"), F.bool_or("_sup").alias("_sup"), F.bool_or("_want").alias("_want"))
+    per = per.filter(F.coalesce(F.col("_want"), F.lit(False)))
+    return per.select(
+        F.col("_addr").alias("email"),
+        F.transform("_st", lambda x: F.struct(
+            x["campaign_id"].alias("campaign_id"), x["status"].alias("status"), x["lead_id"].alias("lead_id"),
+            x["added_at"].alias("added_at"), x["updated_at"].alias("updated_at"))).alias("states"),
+        F.transform("_hi", lambda x: F.struct(
+            x["campaign_id"].alias("campaign_id"), x["status_final"].alias("status_final"),
+            x["completed_at"].alias("completed_at"))).alias("history"),
+        F.transform("_er", lambda x: F.struct(
+            x["occurred_at"].alias("occurred_at"), x["phase"].alias("phase"),
+            x["error_text"].alias("error_text"))).alias("errors"),
+        F.coalesce(F.col("_sup"), F.lit(False)).alias("suppressed"),
+        F.col("_rm").getField("status").alias("remote_status"))
 
 
 def removal_outcomes(responses: DataFrame) -> DataFrame:
