@@ -214,3 +214,14 @@ def test_address_lists_give_the_rows_of_the_full_reports(spark, small_root):
             if email in full:
                 assert row == full[email], (fn.__name__, email)
         assert "nobody@nowhere.test" in some
+
+
+def test_settings_threshold_is_read_and_bad_values_fall_back(spark):
+    from leadflow.sources.setup import SETTINGS_SCHEMA, policy_from_settings
+    from leadflow.sources.tables import table_path
+    root = new_run_dir(spark, "test-settings")
+    spark.createDataFrame([("segment_threshold", "500000")], SETTINGS_SCHEMA).write.parquet(table_path(root, "config"))
+    assert policy_from_settings(spark, root).segment_threshold == 500_000
+    bad = new_run_dir(spark, "test-settings-bad")
+    spark.createDataFrame([("segment_threshold", "lots")], SETTINGS_SCHEMA).write.parquet(table_path(bad, "config"))
+    assert policy_from_settings(spark, bad) == DEFAULT_POLICY
