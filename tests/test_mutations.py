@@ -144,3 +144,28 @@ def test_mark_pending_upserts_on_email_and_lead_id(spark, state):
     assert out.count() == state.count() + 1
     again = mark_pending(out, gated, NOW)
     assert again.count() == out.count()
+
+
+def test_stream_statuses_apply_only_when_newer(spark, state):
+    from leadflow.operators.mutations import apply_statuses
+    latest = spark.createDataFrame([
+        ("a@shop.test", "c1", "completed", datetime(2024, 1, 20)),   # newer than the rows' updates: applied
+        ("b@shop.test", "c1", "replied", datetime(2023, 12, 1)),     # older than the rows' updates: ignored
+        ("z@shop.test", "c9", "replied", datetime(2024, 1, 20)),     # untracked: adds nothing
+    ], "email STRING, campaign_id STRING, status STRING, status_at TIMESTAMP")
+    out = apply_statuses(state, latest, NOW)
+    assert out.count() == state.count()
+    got = sorted((r["email"].strip().lower(), r["status"]) for r in out.collect())
+    assert got == [("a@shop.test", "completed"), ("a@shop.test", "completed"), ("b@shop.test", "active"),
+                   ("b@shop.test", "active"), ("c@shop.test", "pending")]
+    again = apply_statuses(out, latest, NOW)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
+
+
+def test_deletion_success_falls_back_to_campaign(spark, state):
+    from leadflow.operators.mutations import complete_deletions_by_campaign
+    done = spark.createDataFrame([("c@shop.test", "id-gone", "c2")], "email STRING, lead_id STRING, campaign_id STRING")
+    out = complete_deletions_by_campaign(state, done, NOW)
+    row = out.filter(F.col("email") == "c@shop.test").collect()[0]
+    assert (row["status"], row["deletion_status"]) == ("deleted", "done")
+    assert out.filter(F.col("status") == "deleted").count() == 1
