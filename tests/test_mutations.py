@@ -169,3 +169,15 @@ def test_deletion_success_falls_back_to_campaign(spark, state):
     row = out.filter(F.col("email") == "c@shop.test").collect()[0]
     assert (row["status"], row["deletion_status"]) == ("deleted", "done")
     assert out.filter(F.col("status") == "deleted").count() == 1
+
+
+def test_current_verdicts_apply_without_counting_attempts(spark, state):
+    from leadflow.operators.mutations import apply_current_verdicts
+    current = spark.createDataFrame([("b@shop.test", "id-b", "invalid", False, 0.5, datetime(2024, 1, 30))],
+                                    "email STRING, lead_id STRING, verdict STRING, catch_all BOOLEAN, credits DOUBLE, "
+                                    "checked_at TIMESTAMP")
+    once = apply_current_verdicts(state, current)
+    twice = apply_current_verdicts(once, current)
+    rows = once.filter(F.col("verification_status") == "invalid").collect()
+    assert len(rows) == 2 and all(r["verification_attempts"] is None for r in rows)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
