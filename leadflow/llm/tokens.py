@@ -19,7 +19,7 @@ from leadflow.llm.shared import ranges
 from leadflow.llm.words import blocks, span_hashes
 
 #: The table has 2 to this power places, for parts of at most so many ids.
-_TABLE_BITS, _TABLE_IDS = 18, 12
+_TABLE_BITS, _TABLE_IDS = 20, 10
 
 #: First bytes of characters that are certainly not white space.
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -39,8 +39,14 @@ class Encoder:
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.keys = np.zeros(1 << _TABLE_BITS, dtype=np.uint64)
-        self.sizes = np.zeros(1 << _TABLE_BITS, dtype=np.int64)
+        self.sizes = np.zeros(1 << _TABLE_BITS, dtype=np.uint8)
         self.ids = np.zeros((1 << _TABLE_BITS, _TABLE_IDS), dtype=np.uint32)
+        # A vocabulary entry has a character for each byte; added tokens are plain text.
+        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.n_bytes[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.n_bytes[i] = len(token.content.encode())
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """By blocks of texts: the first text's place, all ids, and the bounds of each text's ids.
@@ -68,10 +74,7 @@ class Encoder:
         known = self.keys[places] == hashes
         new = np.flatnonzero(~known)
         distinct, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
-        texts = [bytes(data[starts[i] : ends[i]]).decode() for i in new[first]]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        fresh = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        lengths, fresh = self._encode(data, starts[new[first]], ends[new[first]])
         begins = np.cumsum(lengths) - lengths
 
         sizes = np.empty(len(hashes), dtype=np.int64)
@@ -89,6 +92,26 @@ class Encoder:
         self.ids.reshape(-1)[ranges(slots * _TABLE_IDS, lengths[short])] = fresh[ranges(begins[short], lengths[short])]
         return sizes, out
 
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each part, and all ids.
+
+        The parts that begin with a space are encoded as one text: no token crosses from one to
+        the next, so the tokens' bytes tell where each part ends. The others, first parts of texts, follow one by one.
+        """
+        spaced = data[starts] == 0x20 if len(starts) else np.zeros(0, dtype=bool)
+        joined = data[ranges(starts[spaced], (ends - starts)[spaced])].tobytes().decode()
+        single = [bytes(data[a:b]).decode() for a, b in zip(starts[~spaced], ends[~spaced], strict=True)]
+        found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast([joined, *single], add_special_tokens=False)]
+        lengths = np.empty(len(starts), dtype=np.int64)
+        lengths[~spaced] = [len(ids) for ids in found[1:]]
+        part_ends = np.searchsorted(np.cumsum(self.n_bytes[found[0]]), np.cumsum((ends - starts)[spaced])) + 1
+        lengths[spaced] = np.diff(part_ends, prepend=0)
+        ids = np.empty(int(lengths.sum()), dtype=np.uint32)
+        begins = np.cumsum(lengths) - lengths
+        ids[ranges(begins[spaced], lengths[spaced])] = found[0]
+        ids[ranges(begins[~spaced], lengths[~spaced])] = np.concatenate([np.zeros(0, np.uint32), *found[1:]])
+        return lengths, ids
+
 
 @lru_cache(maxsize=1)
 def encoder(spec: str) -> Encoder:
