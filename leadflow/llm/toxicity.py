@@ -23,6 +23,8 @@ from leadflow.llm.words import words
 #: Words of a category's model at most, and the chi-squared value from which one is telling.
 MOST_WORDS, LEAST_CHI2 = 256, 40.0
 FOLDS = 5
+#: A light one: a single telling word can be enough.
+PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
         y = found[c].to_numpy(float)
         unseen = np.zeros(len(x))
         for k in range(FOLDS):
-            unseen[fold == k] = predict(x[fold == k], fit_logistic(x[fold != k], y[fold != k]))
-        weights.append(fit_logistic(x, y))
+            unseen[fold == k] = predict(x[fold == k], fit_logistic(x[fold != k], y[fold != k], PENALTY))
+        weights.append(fit_logistic(x, y, PENALTY))
         x = np.column_stack([x, unseen])
     return ToxicityModel(tuple(categories), telling, tuple(weights))
 
