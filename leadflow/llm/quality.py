@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,9 +87,9 @@ def form_features(column: pa.Array) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> QualityModel:
     """Fit the document classifier on ``rows`` labelled documents at most (``quality`` 1: good)."""
 
-    @F.pandas_udf("array<double>")
-    def form(text: pd.Series) -> pd.Series:
-        return pd.Series(list(form_features(pa.array(text, pa.string(), from_pandas=True))))
+    @F.arrow_udf("array<double>")
+    def form(text: pa.Array) -> pa.Array:
+        return pa.array(form_features(text).tolist(), pa.list_(pa.float64()))
 
     features = labelled_sample(docs, labels, ["quality"], rows).select("quality", form("text").alias("x")).toPandas()
     x = np.stack(features["x"]) if len(features) else np.zeros((0, 12))
@@ -111,10 +110,10 @@ def score_quality(docs: DataFrame, model: QualityModel, host: str = "source", pa
     """
     new = ["document_score", "site_score", "quality_score", "good"]
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        features = form_features(pa.array(text, pa.string(), from_pandas=True))
-        return pd.Series(np.where(features.any(axis=1), model.score(features), 0.0))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        features = form_features(text)
+        return pa.array(np.where(features.any(axis=1), model.score(features), 0.0))
 
     scored = docs.drop(*new).withColumns({"document_score": score("text"), "_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_path": F.coalesce(F.col(path).cast("string"), F.lit(""))})
     # One row for each path; its size doesn't depend on the number of documents.

@@ -8,7 +8,6 @@ another. Most parts are frequent words; their ids are kept in a table of fixed s
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,9 @@ from leadflow.llm.shared import ranges
 from leadflow.llm.words import blocks, span_hashes
 
 #: The table has 2 to this power places, for parts of at most so many ids.
-_TABLE_BITS, _TABLE_IDS = 20, 10
+_TABLE_BITS, _TABLE_IDS = 19, 10
+#: New parts are joined to texts of about so many bytes; the library needs many times a text's size.
+_JOINED_BYTES = 1 << 15
 
 #: First bytes of characters that are certainly not white space.
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -95,25 +96,25 @@ class Encoder:
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each part, and all ids.
 
-        The parts that begin with a space are encoded as one text: no token crosses from one to
+        The parts that begin with a space are encoded as few texts: no token crosses from one to
         the next, so the tokens' bytes tell where each part ends. The others, first parts of texts, follow one by one.
         """
         spaced = data[starts] == 0x20 if len(starts) else np.zeros(0, dtype=bool)
-        joined = data[ranges(starts[spaced], (ends - starts)[spaced])].tobytes().decode()
-        single = [bytes(data[a:b]).decode() for a, b in zip(starts[~spaced], ends[~spaced], strict=True)]
-        found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast([joined, *single], add_special_tokens=False)]
+        part_ends = np.cumsum((ends - starts)[spaced])
+        joined = data[ranges(starts[spaced], (ends - starts)[spaced])].tobytes()
+        cuts = [0, *part_ends[np.flatnonzero(np.diff(part_ends // _JOINED_BYTES))].tolist(), len(joined)]
+        found = [x for a, b in zip(cuts[:-1], cuts[1:], strict=True) for x in self._ids([joined[a:b]])]
+        single = self._ids([data[a:b].tobytes() for a, b in zip(starts[~spaced], ends[~spaced], strict=True)])
+        found, rest = np.concatenate(found), np.concatenate([np.zeros(0, np.uint32), *single])
         lengths = np.empty(len(starts), dtype=np.int64)
-        lengths[~spaced] = [len(ids) for ids in found[1:]]
-        part_ends = np.searchsorted(np.cumsum(self.n_bytes[found[0]]), np.cumsum((ends - starts)[spaced])) + 1
-        lengths[spaced] = np.diff(part_ends, prepend=0)
+        lengths[~spaced] = [len(ids) for ids in single]
+        lengths[spaced] = np.diff(np.searchsorted(np.cumsum(self.n_bytes[found]), part_ends) + 1, prepend=0)
         ids = np.empty(int(lengths.sum()), dtype=np.uint32)
         begins = np.cumsum(lengths) - lengths
-        ids[ranges(begins[spaced], lengths[spaced])] = found[0]
-        ids[ranges(begins[~spaced], lengths[~spaced])] = np.concatenate([np.zeros(0, np.uint32), *found[1:]])
+        ids[ranges(begins[spaced], lengths[spaced])] = found
+        ids[ranges(begins[~spaced], lengths[~spaced])] = rest
         return lengths, ids
 
-
-@lru_cache(maxsize=1)
-def encoder(spec: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
-    return Encoder(spec)
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, dtype=np.uint32) for e in found]

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +36,13 @@ class ToxicityModel:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """A row of probabilities for every text, in the order of the categories."""
-        x = word_table(column, self.words)
-        for weights in self.weights:
-            x = np.column_stack([x, predict(x, weights)])
-        return x[:, len(self.words) :]
+        out = [np.zeros((0, len(self.categories)))]
+        for at in range(0, len(column), 1000):
+            x = word_table(column.slice(at, 1000), self.words)
+            for weights in self.weights:
+                x = np.column_stack([x, predict(x, weights)])
+            out.append(x[:, len(self.words) :])
+        return np.concatenate(out)
 
 
 def word_table(column: pa.Array, telling: np.ndarray) -> np.ndarray:
@@ -107,8 +109,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``docs`` with ``toxicity``, a struct of each category's probability. A null text counts as empty."""
 
-    @F.pandas_udf(", ".join(f"{c} double" for c in model.categories))
-    def score(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(model.score(pa.array(text, pa.string(), from_pandas=True)), columns=list(model.categories))
+    @F.arrow_udf(", ".join(f"{c} double" for c in model.categories))
+    def score(text: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(p) for p in model.score(text).T], names=list(model.categories))
 
     return docs.withColumn("toxicity", score("text"))

@@ -14,11 +14,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from leadflow.llm import packing, token_files
-from leadflow.llm.tokens import encoder, read_tokenizer
+from leadflow.llm.tokens import Encoder, read_tokenizer
 from leadflow.session import new_run_dir
 
 SPEC = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 PLAIN = Tokenizer.from_str(SPEC)
+ENCODER = Encoder(SPEC)
 
 
 def ids_of(text: str | None, end_id: int) -> list[int]:
@@ -29,7 +30,7 @@ def ids_of(text: str | None, end_id: int) -> list[int]:
 @settings(max_examples=400, deadline=None)
 def test_ids_equal_those_of_whole_texts(texts):
     texts = [t if t is None else t.encode("utf-8", "ignore").decode() for t in texts]
-    got = [ids[a:b].tolist() for _, ids, ends in encoder(SPEC).encode(pa.array(texts, pa.string()), 2) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    got = [ids[a:b].tolist() for _, ids, ends in ENCODER.encode(pa.array(texts, pa.string()), 2) for a, b in zip(ends[:-1], ends[1:], strict=True)]
     assert got == [ids_of(t, 2) for t in texts]
 
 
