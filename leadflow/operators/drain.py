@@ -260,19 +260,6 @@ def queue_order() -> list[Column]:
             F.col("lead_id").asc_nulls_first()]
 
 
-def drain_queue(state: DataFrame, campaigns: DataFrame, now: datetime, k: int = DEFAULT_POLICY.drain_queue_size,
-                recheck_hours: int = DEFAULT_POLICY.recheck_hours) -> DataFrame:
-    """The next ``k`` due rows in queue order, then one row per lead id, with 0-based ``queue_pos``.
-
-    Ids are de-duplicated after the limit, so the queue never grows past ``k``, and rows
-    without an id are dropped since they cannot be looked up.
-    """
-    top = due_rows(state, campaigns, now, recheck_hours).orderBy(*queue_order()).limit(k)
-    ranked = top.withColumn("_qrank", F.row_number().over(Window.orderBy(*queue_order())))
-    first = keep_first(ranked, ["lead_id"], [F.col("_qrank")], drop_empty_keys=True)
-    return first.withColumn("queue_pos", F.row_number().over(Window.orderBy("_qrank")).cast("bigint") - 1).drop("_qrank")
-
-
 def queue_positions(state: DataFrame, campaigns: DataFrame, now: datetime, batch: int = 1000,
                     batches: int = 5, recheck_hours: int = DEFAULT_POLICY.recheck_hours) -> DataFrame:
     """Rows and rank range of queue batches 1 to ``batches`` and of the rest (``'6+'``).

@@ -33,10 +33,14 @@ def active_suppressions(dnc: DataFrame) -> DataFrame:
 
 
 def suppression_keys(dnc: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct active suppressed addresses and domains, one column ``key`` each."""
+    """Active suppressed addresses and domains, one column ``key`` each; a key may repeat.
+
+    They are for semi and anti joins. Without a ``distinct`` below such a
+    join, adaptive execution can split an address that many rows share.
+    """
     act = active_suppressions(dnc)
-    emails = act.select(F.col("email").alias("key")).filter(F.col("key").isNotNull()).distinct()
-    domains = act.select(F.col("domain").alias("key")).filter(F.col("key").isNotNull()).distinct()
+    emails = act.select(F.col("email").alias("key")).filter(F.col("key").isNotNull())
+    domains = act.select(F.col("domain").alias("key")).filter(F.col("key").isNotNull())
     return emails, domains
 
 
@@ -57,16 +61,16 @@ def assign_segment(sales: Column | str, threshold: int, null_as: str = "Midsize"
 
 
 def busy_addresses(state: DataFrame, history: DataFrame, now: datetime, cooldown_days: int) -> DataFrame:
-    """Lower-cased addresses active in a sequence or finished within the cooldown (column ``key``)."""
+    """Lower-cased addresses active in a sequence or finished within the cooldown (column ``key``, which may repeat)."""
     active = state.filter(F.col("status") == "active").select(F.lower("email").alias("key"))
     recent = history.filter(F.col("completed_at") > ago(now, days=cooldown_days)).select(F.lower("email").alias("key"))
-    return active.unionByName(recent).filter(F.col("key").isNotNull()).distinct()
+    return active.unionByName(recent).filter(F.col("key").isNotNull())
 
 
 def flag_ready(eligible: DataFrame, state: DataFrame, history: DataFrame, now: datetime,
                cooldown_days: int = DEFAULT_POLICY.cooldown_days) -> DataFrame:
     """Eligible rows with ``is_ready``: not active and not in cooldown (a left join, no fan-out)."""
-    busy = busy_addresses(state, history, now, cooldown_days).withColumnRenamed("key", "_busy")
+    busy = busy_addresses(state, history, now, cooldown_days).withColumnRenamed("key", "_busy").distinct()
     joined = eligible.join(busy, F.lower(eligible["email"]) == busy["_busy"], "left")
     return joined.withColumn("is_ready", F.col("_busy").isNull()).drop("_busy")
 
@@ -228,9 +232,9 @@ def ready_merchants(merchants: DataFrame, state: DataFrame, history: DataFrame,
     base = merchants.filter(F.coalesce(F.col("shopify_verified"), F.lit(False)) & non_empty("contact_email"))
     tracked = state.groupBy(F.col("email").alias("_st_email")).agg(
         F.bool_or(F.coalesce(F.col("status") == "verification_failed", F.lit(False))).alias("_failed_verification"))
-    dnc_emails = dnc.select(F.col("email").alias("_dnc_email")).filter(F.col("_dnc_email").isNotNull()).distinct()
+    dnc_emails = dnc.select(F.col("email").alias("_dnc_email")).filter(F.col("_dnc_email").isNotNull())
     recent = (history.filter(F.col("completed_at") > ago(now, days=cooldown_days))
-                     .select(F.col("email").alias("_h_email")).distinct())
+                     .select(F.col("email").alias("_h_email")))
     out = base.join(tracked, base["contact_email"] == tracked["_st_email"], "left")
     out = out.filter(F.col("_st_email").isNull() | F.col("_failed_verification"))
     out = out.join(dnc_emails, out["contact_email"] == dnc_emails["_dnc_email"], "left_anti")
@@ -260,6 +264,6 @@ def failed_but_ready(ready: DataFrame, state: DataFrame, now: datetime) -> DataF
     """How many ready rows carry a failed verdict from the last 24 hours."""
     failed = (state.filter((F.col("verified_at") > ago(now, hours=24)) & F.col("verification_status").isNotNull()
                            & ~F.col("verification_status").isin("", "valid", "accept_all"))
-                   .select(F.lower("email").alias("_failed")).distinct())
+                   .select(F.lower("email").alias("_failed")))
     hit = ready.join(failed, ready["email"] == failed["_failed"], "left_semi")
     return hit.agg(F.count(F.lit(1)).cast("bigint").alias("ready_with_failed_verdict"))

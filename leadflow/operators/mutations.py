@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.config import DEFAULT_POLICY
-from leadflow.functions.columns import ago, clean_email, content_uuid, domain_of, ts_lit
+from leadflow.functions.columns import ago, clean_email, content_uuid, domain_of, is_blank, ts_lit
 from leadflow.operators.dedup import keep_first
 from leadflow.sources.tables import schema_of
 
@@ -52,18 +52,20 @@ def evolve_state(old: DataFrame) -> DataFrame:
 
 
 def update_rows(table: DataFrame, changes: DataFrame, on: list[tuple[Column, str]],
-                updates: dict[str, Column]) -> DataFrame:
+                updates: dict[str, Column], null_safe: bool = False) -> DataFrame:
     """Every row of ``table``; rows matching a change take the ``updates`` expressions.
 
     ``on`` pairs a key expression over ``table`` with a column of
-    ``changes``; ``changes`` must hold one row per key. Update expressions
+    ``changes``; ``changes`` must hold one row per key. With
+    ``null_safe``, NULL keys are equal. Update expressions
     may read the change's columns and ``_hit`` is true on matched rows.
     """
     keyed = table
     conds = []
     for i, (expr, change_col) in enumerate(on):
         keyed = keyed.withColumn(f"_k{i}", expr)
-        conds.append(F.col(f"_k{i}") == F.col(change_col))
+        key, change = F.col(f"_k{i}"), F.col(change_col)
+        conds.append(key.eqNullSafe(change) if null_safe else key == change)
     cond = conds[0]
     for c in conds[1:]:
         cond = cond & c
@@ -201,6 +203,16 @@ def touch_checked(state: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
     return update_rows(state, changes, [(F.col("lead_id"), "_c_id")], {"last_drain_check": ts_lit(now)})
 
 
+def touch_examined(state: DataFrame, examined: DataFrame, now: datetime) -> DataFrame:
+    """Sets ``last_drain_check = now`` on examined rows: by lead id, or without one by address and campaign."""
+    no_id = is_blank("lead_id")
+    bare = examined.filter(no_id).select(F.col("email").alias("_c_email"), F.col("campaign_id").alias("_c_cid"),
+                                         F.lit(True).alias("_c_bare")).distinct()
+    state = update_rows(state, bare, [(F.col("email"), "_c_email"), (F.col("campaign_id"), "_c_cid"), (no_id, "_c_bare")],
+                        {"last_drain_check": ts_lit(now)}, null_safe=True)
+    return touch_checked(state, examined.filter(~no_id), now)
+
+
 def apply_verdicts(state: DataFrame, verdicts: DataFrame, now: datetime) -> DataFrame:
     """Stores verdicts on (email, lead id): verdict, catch-all, credits, attempts + 1 and ``verified_at = now``.
 
@@ -218,14 +230,15 @@ def apply_verdicts(state: DataFrame, verdicts: DataFrame, now: datetime) -> Data
         "verification_attempts": F.coalesce(F.col("verification_attempts"), F.lit(0)) + 1,
         "verified_at": now_ts,
         "updated_at": now_ts,
-    })
+    }, null_safe=True)
 
 
 def queue_deletions(state: DataFrame, flagged: DataFrame, now: datetime) -> DataFrame:
     """Queues (email, lead id) pairs for removal: ``queued`` with the attempt count reset to 0."""
     changes = flagged.select(F.col("email").alias("_c_email"), F.col("lead_id").alias("_c_id")).distinct()
     return update_rows(state, changes, [(F.col("email"), "_c_email"), (F.col("lead_id"), "_c_id")], {
-        "deletion_status": F.lit("queued"), "deletion_attempts": F.lit(0).cast("bigint"), "updated_at": ts_lit(now)})
+        "deletion_status": F.lit("queued"), "deletion_attempts": F.lit(0).cast("bigint"), "updated_at": ts_lit(now)},
+        null_safe=True)
 
 
 def settle_deletions(state: DataFrame, outcomes: DataFrame, now: datetime,
@@ -234,11 +247,12 @@ def settle_deletions(state: DataFrame, outcomes: DataFrame, now: datetime,
 
     A success sets ``done``, status ``deleted`` and the attempt time; a
     failure adds an attempt with its code and message, and gives up as
-    ``failed`` at ``max_attempts``.
+    ``failed`` at ``max_attempts``. A lead stored twice is settled once, on
+    both rows; a lead without an id is found by its address.
     """
     changes = outcomes.select(F.col("email").alias("_c_email"), F.col("lead_id").alias("_c_id"),
                               F.col("succeeded").alias("_ok"), F.col("status_code").alias("_code"),
-                              F.col("error").alias("_err"))
+                              F.col("error").alias("_err")).dropDuplicates(["_c_email", "_c_id"])
     now_ts = ts_lit(now)
     attempts = F.coalesce(F.col("deletion_attempts"), F.lit(0)) + 1
     ok = F.col("_ok")
@@ -253,7 +267,14 @@ def settle_deletions(state: DataFrame, outcomes: DataFrame, now: datetime,
                                         .otherwise(F.substring(F.col("_err"), 1, message_chars)),
         "last_deletion_attempt": now_ts,
         "updated_at": now_ts,
-    })
+    }, null_safe=True)
+
+
+def mark_sent(state: DataFrame, sent: DataFrame, now: datetime) -> DataFrame:
+    """Sets the time of the last removal attempt on leads (``email``, ``lead_id``) whose removal was requested."""
+    changes = sent.select(F.col("email").alias("_c_email"), F.col("lead_id").alias("_c_id")).distinct()
+    return update_rows(state, changes, [(F.col("email"), "_c_email"), (F.col("lead_id"), "_c_id")],
+                       {"last_deletion_attempt": ts_lit(now)}, null_safe=True)
 
 
 def mark_replied(state: DataFrame, addresses: DataFrame, now: datetime) -> DataFrame:
@@ -277,12 +298,12 @@ def mark_pending(state: DataFrame, gated: DataFrame, now: datetime) -> DataFrame
     updated = update_rows(state, changes, [(F.col("email"), "_c_email"), (F.col("lead_id"), "_c_id")], {
         "verification_status": F.lit("pending"), "verification_triggered_at": now_ts,
         "verification_attempts": (F.coalesce(F.col("verification_attempts"), F.lit(0)) + 1).cast("bigint"),
-        "updated_at": now_ts})
+        "updated_at": now_ts}, null_safe=True)
     wanted = batch.select(F.col("email").alias("_w_email"), F.col("lead_id").alias("_w_id"))
     keyed = state.select(F.col("email").alias("_s_email"), F.col("lead_id").alias("_s_id"))
-    keys = keyed.join(wanted, (keyed["_s_email"] == wanted["_w_email"]) & (keyed["_s_id"] == wanted["_w_id"]),
-                      "left_semi").distinct()
-    fresh = batch.join(keys, (batch["email"] == keys["_s_email"]) & (batch["lead_id"] == keys["_s_id"]), "left_anti")
+    keys = keyed.join(wanted, keyed["_s_email"].eqNullSafe(wanted["_w_email"]) & keyed["_s_id"].eqNullSafe(wanted["_w_id"]),
+                      "left_semi")
+    fresh = batch.join(keys, batch["email"].eqNullSafe(keys["_s_email"]) & batch["lead_id"].eqNullSafe(keys["_s_id"]), "left_anti")
     inserts = as_state_rows(fresh.select(
         "*", F.lit("active").alias("status"), now_ts.alias("added_at"), now_ts.alias("updated_at"),
         F.lit("pending").alias("verification_status"), now_ts.alias("verification_triggered_at"),

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.columns import (RECONCILE_STATUS_NAMES, ago, blank_to_null, clean_email, is_success,
+from leadflow.functions.columns import (RECONCILE_STATUS_NAMES, ago, blank_to_null, clean_email,
                                         non_empty, parse_zoned, status_name)
 from leadflow.operators.dedup import keep_first, top_k, top_k_per
 from leadflow.operators.eligibility import suppressed_addresses
@@ -33,6 +33,8 @@ def first_page_order() -> list:
 
 # Company-name fragments that route an orphan to the Midsize campaign.
 ORPHAN_COMPANY_MARKERS = ["corp", "inc", "llc", "limited", "enterprise"]
+# Record fields that a comparison of statuses reads.
+STATUS_FIELDS = ["email", "campaign_id", "status"]
 # Record fields the orphan reports read.
 ORPHAN_FIELDS = ["id", "email", "campaign_id", "campaign", "company_name", "timestamp_created", "verification_status"]
 
@@ -236,7 +238,7 @@ def orphan_summary(latest: DataFrame, now: datetime) -> DataFrame:
 
 def duplicate_audit(pages: DataFrame, expected: dict[str, int] | None = None) -> DataFrame:
     """Per export and campaign: pages, rows, distinct ids and addresses, duplicates and gap to an expected count."""
-    items = flatten_pages(pages).withColumn("_cid", blank_to_null("campaign_id"))
+    items = flatten_pages(pages, fields=["id", "email", "campaign_id"]).withColumn("_cid", blank_to_null("campaign_id"))
     agg = items.groupBy("export_id", F.col("_cid").alias("campaign_id")).agg(
         F.count_distinct("page_id").cast("bigint").alias("pages"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -253,7 +255,7 @@ def duplicate_audit(pages: DataFrame, expected: dict[str, int] | None = None) ->
 
 def repeated_pages(pages: DataFrame) -> DataFrame:
     """Per page: ids first seen on it within its export, whether it is stale, and three stale pages in a row."""
-    items = flatten_pages(pages).filter(non_empty("id"))
+    items = flatten_pages(pages, fields=["id"]).filter(non_empty("id"))
     first = items.groupBy("export_id", "id").agg(F.min(F.struct("page_no", "page_id")).alias("_f"))
     new_per_page = first.groupBy(F.col("_f.page_id").alias("_pid")).agg(F.count(F.lit(1)).alias("_new"))
     pg = pages.select("page_id", "export_id", "page_no")
@@ -333,10 +335,3 @@ def lead_profiles(addresses: DataFrame | None, state: DataFrame, history: DataFr
             x["error_text"].alias("error_text"))).alias("errors"),
         F.coalesce(F.col("_sup"), F.lit(False)).alias("suppressed"),
         F.col("_rm").getField("status").alias("remote_status"))
-
-
-def removal_outcomes(responses: DataFrame) -> DataFrame:
-    """Latest removal response per lead id and whether it succeeded (2xx or 404)."""
-    removes = responses.filter((F.col("phase") == "remove") & non_empty("lead_id"))
-    latest = keep_first(removes, ["lead_id"], [F.col("ts").desc(), F.col("response_id").desc()])
-    return latest.select("lead_id", "status_code", is_success("status_code").alias("succeeded"))

@@ -27,7 +27,7 @@ from leadflow.functions.columns import content_uuid, is_success, non_empty, ts_l
 from leadflow.operators.dedup import keep_first
 from leadflow.operators.drain import DRAIN_FIELDS, classify_drain, due_rows, queue_order
 from leadflow.operators.mutations import (append_history, append_suppressions, history_rows, merge_outcomes,
-                                          touch_checked, unsubscribe_rows)
+                                          touch_examined, unsubscribe_rows)
 from leadflow.sources.export import flatten_pages
 
 
@@ -46,14 +46,18 @@ class DrainApply(NamedTuple):
     dead_letters: DataFrame
 
 
+def examined_rows(state: DataFrame, campaigns: DataFrame, now: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The next ``drain_queue_size`` due rows in queue order."""
+    return due_rows(state, campaigns, now, policy.recheck_hours).orderBy(*queue_order()).limit(policy.drain_queue_size)
+
+
 def queue(state: DataFrame, campaigns: DataFrame, now: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The next ``drain_queue_size`` due rows in queue order, then the first row per lead id.
+    """The first row per lead id of the examined rows.
 
     ``queue_pos`` is the 0-based position in the cut queue. Rows with no id
-    share one group, as the id is their only lookup key.
+    leave the queue, as nothing can be looked up for them.
     """
-    top = due_rows(state, campaigns, now, policy.recheck_hours).orderBy(*queue_order()).limit(policy.drain_queue_size)
-    ranked = top.withColumn("_qrank", F.row_number().over(Window.orderBy(*queue_order())))
+    ranked = examined_rows(state, campaigns, now, policy).filter(non_empty("lead_id")).withColumn("_qrank", F.row_number().over(Window.orderBy(*queue_order())))
     first = keep_first(ranked, ["lead_id"], [F.col("_qrank")])
     return first.withColumn("queue_pos", (F.row_number().over(Window.orderBy("_qrank")) - 1).cast("bigint")).drop("_qrank")
 
@@ -101,7 +105,7 @@ def plan_drain(state: DataFrame, campaigns: DataFrame, pages: DataFrame, now: da
     queued = queue(state, campaigns, now, policy)
     checked = lookup(queued, queued_records(pages, queued), now, policy)
     removals = removal_requests(checked, policy.removal_batch)
-    stamped = touch_checked(state, checked.select("lead_id"), now)
+    stamped = touch_examined(state, examined_rows(state, campaigns, now, policy), now)
     outcome = F.when(F.col("should_drain"), F.col("reason")).otherwise(F.lit("kept"))
     outcomes = checked.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).cast("bigint").alias("leads"))
     return DrainPlan(checked, removals, stamped, outcomes)

@@ -9,6 +9,7 @@ halves, so a lost executor recomputes at most one half.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -79,51 +80,74 @@ def run_drain(spark: SparkSession, root: str, responses_root: str | None, out_di
 
 def run_verify(spark: SparkSession, root: str, out_dir: str, now: datetime,
                policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
-    """Stores polled verdicts, then settles the deletion queue on the resulting state."""
+    """Stores polled verdicts, then settles the deletion queue on the resulting state; writes the requests of both."""
     t = Tables(spark, root)
     polled = verification_poll(t.state, t.verdicts, now, policy)
-    paths = {"polled": f"{out_dir}/polled", "polled_state": f"{out_dir}/polled_state"}
+    paths = {"polled": f"{out_dir}/polled", "polled_state": f"{out_dir}/polled_state",
+             "verification_requests": f"{out_dir}/verification_requests"}
     write_snapshot(polled.polled, paths["polled"])
+    write_snapshot(polled.requests, paths["verification_requests"])
     write_snapshot(polled.next_state, paths["polled_state"])
     state = spark.read.parquet(paths["polled_state"])
     deleted = deletion_cycle(state, t.responses, t.blocked, now, policy)
-    paths.update({"deletions": f"{out_dir}/deletions", "lead_state": f"{out_dir}/lead_state",
+    paths.update({"deletions": f"{out_dir}/deletions", "removal_requests": f"{out_dir}/removal_requests", "lead_state": f"{out_dir}/lead_state",
                   "blocked_addresses": f"{out_dir}/blocked_addresses", "dead_letters": f"{out_dir}/dead_letters"})
     write_snapshot(deleted.attempts, paths["deletions"])
+    write_snapshot(deleted.requests, paths["removal_requests"])
     write_snapshot(deleted.next_state, paths["lead_state"])
     write_snapshot(deleted.next_blocked, paths["blocked_addresses"])
     append_dead_letters(deleted.dead_letters, paths["dead_letters"])
     return paths
 
 
-def run_status_stream(spark: SparkSession, root: str, out_dir: str, now: datetime) -> dict[str, str]:
-    """Runs the webhook status stream, then writes the next state, history and suppression tables.
+def run_status_stream(spark: SparkSession, root: str, out_dir: str, now: datetime,
+                      max_files_per_trigger: int | None = None) -> dict[str, str]:
+    """Runs the webhook status stream, applying every micro-batch to the state, history and suppression tables.
 
-    The stream's change log and checkpoint live under ``out_dir/stream``;
-    rerunning with the same ``out_dir`` picks up only new event files.
+    Each batch writes the next tables to a folder named by its id. They are
+    made from the tables under ``root`` and all events logged so far: the newest status of
+    each lead goes to the state, and every finished or unsubscribed event to the history and the suppressions, also when a
+    later event superseded it. A replayed batch so writes the same tables again. Returns the folders of the last
+    batch; rerunning with the same ``out_dir`` applies only new event files.
     """
     t = Tables(spark, root)
-    latest = streams.stream_status_events(spark, t.path("lead_events"), f"{out_dir}/stream")
-    paths = {"latest_status": f"{out_dir}/latest_status", "lead_state": f"{out_dir}/lead_state",
-             "lead_history": f"{out_dir}/lead_history", "suppressions": f"{out_dir}/suppressions"}
-    write_snapshot(latest, paths["latest_status"])
-    latest = spark.read.parquet(paths["latest_status"])
-    # History rows carry the event time, so applying the same events again adds no row.
-    finished = latest.select("email", "campaign_id", F.col("status").alias("reason"),
-                             F.col("status_at").alias("completed_at"))
-    write_snapshot(apply_statuses(t.state, latest, now), paths["lead_state"])
-    write_snapshot(append_history(t.history, history_rows(finished, t.campaigns, now)), paths["lead_history"])
-    unsubscribed = unsubscribe_rows(finished, now, source="webhook")
-    write_snapshot(append_suppressions(t.dnc, unsubscribed), paths["suppressions"])
-    return paths
+    work_dir = f"{out_dir}/stream"
+
+    def folder(batch_id: int) -> str:
+        return f"{out_dir}/tables/{streams.BATCH_COLUMN}={batch_id}"
+
+    def apply(batch_id: int) -> None:
+        log = streams.status_log(spark, work_dir).filter(F.col(streams.BATCH_COLUMN) <= batch_id).drop(streams.BATCH_COLUMN)
+        latest = streams.newest_status(log)
+        # History rows carry the event time, so applying the same events again adds no row.
+        finished = streams.first_delivery(log).select("email", "campaign_id", F.col("status").alias("reason"),
+                                                      F.col("ts").alias("completed_at"))
+        tables = {
+            "latest_status": latest,
+            "lead_state": apply_statuses(t.state, latest, now),
+            "lead_history": append_history(t.history, history_rows(finished, t.campaigns, now)),
+            "suppressions": append_suppressions(t.dnc, unsubscribe_rows(finished, now, source="webhook")),
+        }
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{folder(batch_id)}/{name}")
+
+    streams.stream_status_events(spark, t.path("lead_events"), work_dir, max_files_per_trigger, after_batch=apply)
+    last = streams.status_log(spark, work_dir).agg(F.max(streams.BATCH_COLUMN)).first()[0]
+    if last is None:
+        apply(last := 0)
+    return {name: f"{folder(last)}/{name}" for name in ("latest_status", "lead_state", "lead_history", "suppressions")}
 
 
 def run_verification_stream(spark: SparkSession, root: str, out_dir: str, now: datetime) -> dict[str, str]:
-    """Runs the verifier answer stream, then writes the next state and the retry requests."""
+    """Runs the verifier answer stream, then writes the next state and the retry requests.
+
+    Every call writes its tables to a folder of its own; rerunning with the
+    same ``out_dir`` reads only new answer files.
+    """
     t = Tables(spark, root)
     current = streams.stream_verifications(spark, t.path("verification_results"), f"{out_dir}/stream", now)
-    paths = {"verdicts": f"{out_dir}/verdicts", "lead_state": f"{out_dir}/lead_state",
-             "retry_requests": f"{out_dir}/retry_requests"}
+    run_dir = f"{out_dir}/runs/{uuid.uuid4().hex}"
+    paths = {name: f"{run_dir}/{name}" for name in ("verdicts", "lead_state", "retry_requests")}
     write_snapshot(current, paths["verdicts"])
     current = spark.read.parquet(paths["verdicts"])
     write_snapshot(apply_current_verdicts(t.state, current), paths["lead_state"])

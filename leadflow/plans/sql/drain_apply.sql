@@ -10,7 +10,7 @@ WITH due AS (
   FROM due
 ), top AS (SELECT * FROM q WHERE qpos <= 50),
 queued AS (
-  SELECT * FROM top QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY qpos) = 1
+  SELECT * FROM top WHERE coalesce(lead_id, '') <> '' QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY qpos) = 1
 ), flat AS (
   SELECT page_id, fetched_at, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS it FROM export_pages
 ), latest AS (

@@ -53,18 +53,18 @@ def candidates(leads: DataFrame, dnc: DataFrame, state: DataFrame, history: Data
     Excluded: no address, e-mail tool inactive, an active suppression of the
     address or the store's domain, an active enrolment, a completion within
     the cooldown, or a blocked address. Each exclusion is a left anti join
-    against a distinct key set.
+    against the plain keys, which adaptive execution can split.
     """
     pool = (leads.withColumn("address", clean_email("email"))
                  .filter(F.coalesce(F.col("klaviyo_active"), F.lit(False)) & non_empty("address")))
     active_dnc = dnc.filter(F.coalesce(F.col("is_active"), F.lit(True)))
-    sup_domains = active_dnc.select(F.lower("domain").alias("key")).filter(F.col("key").isNotNull()).distinct()
+    sup_domains = active_dnc.select(F.lower("domain").alias("key")).filter(F.col("key").isNotNull())
     busy = (state.filter(F.col("status") == "active").select(clean_email("email").alias("key"))
                  .unionByName(history.filter(F.col("completed_at") > ago(now, days=cooldown_days))
                                      .select(clean_email("email").alias("key")))
                  .unionByName(blocked.select(clean_email("email").alias("key")))
                  .unionByName(active_dnc.select(clean_email("email").alias("key")))
-                 .filter(F.col("key").isNotNull()).distinct())
+                 .filter(F.col("key").isNotNull()))
     out = pool.join(busy, pool["address"] == busy["key"], "left_anti")
     return out.join(sup_domains, F.lower(out["platform_domain"]) == sup_domains["key"], "left_anti")
 

@@ -21,17 +21,19 @@ from leadflow.config import DEFAULT_POLICY, Policy
 from leadflow.functions.columns import clean_email, content_uuid, is_success, non_empty, strip_blanks, ts_lit
 from leadflow.operators.dedup import keep_first
 from leadflow.operators.mutations import (apply_verdicts, block_addresses, complete_deletions_by_campaign,
-                                          queue_deletions, settle_deletions)
+                                          mark_pending, mark_sent, queue_deletions, settle_deletions)
 from leadflow.operators.verification import deletion_queue, stale_verifications
 
 
 class PollResult(NamedTuple):
     polled: DataFrame
+    requests: DataFrame
     next_state: DataFrame
 
 
 class DeletionResult(NamedTuple):
     attempts: DataFrame
+    requests: DataFrame
     next_state: DataFrame
     next_blocked: DataFrame
     dead_letters: DataFrame
@@ -50,8 +52,9 @@ def verification_poll(state: DataFrame, verdicts: DataFrame, now: datetime, poli
 
     ``verified`` is stored as ``valid``; a blank answer becomes
     ``no_result`` once the lead was tried ``no_result_at_attempts`` times,
-    else stays ``pending``. Credits default to ``default_credits``. Leads
-    without an answer keep their row unchanged.
+    else stays ``pending``. Credits default to ``default_credits``. A lead
+    without an answer gets a new check: ``requests`` has one row for each,
+    and the state the attempt and its time, so the next run takes other leads.
     """
     stale = stale_verifications(state, now, policy.stale_verification_queue_size, policy.verify_retry_minutes,
                                 policy.verify_max_attempts)
@@ -82,7 +85,8 @@ def verification_poll(state: DataFrame, verdicts: DataFrame, now: datetime, poli
     answered = polled.filter(F.col("verdict").isNotNull()).dropDuplicates(["email", "lead_id"])
     stored = apply_verdicts(state, answered, now)
     queued = queue_deletions(stored, answered.filter(F.col("queue_deletion")), now)
-    return PollResult(polled, queued)
+    requests = polled.filter(F.col("verdict").isNull()).select("email", "lead_id").distinct()
+    return PollResult(polled, requests, mark_pending(queued, requests, now))
 
 
 def deletion_cycle(state: DataFrame, responses: DataFrame, blocked: DataFrame, now: datetime,
@@ -91,8 +95,9 @@ def deletion_cycle(state: DataFrame, responses: DataFrame, blocked: DataFrame, n
 
     An id that is not a UUIDv4 fails at once with 400. Otherwise the latest
     ``delete`` response for the id settles the attempt: 2xx or 404 is done,
-    anything else a failed attempt. Queued leads with no response yet are
-    left as they are.
+    anything else a failed attempt. For a queued lead with no response yet a
+    removal is requested (``requests``); the time of the request puts it at the
+    queue's end.
     """
     queued = deletion_queue(state, policy.deletion_queue_size, policy.deletion_max_attempts)
     answers = responses.filter((F.col("phase") == "delete") & non_empty("lead_id"))
@@ -111,14 +116,16 @@ def deletion_cycle(state: DataFrame, responses: DataFrame, blocked: DataFrame, n
                         code.cast("int").alias("status_code"), outcome.alias("outcome"), error.alias("error"))
     settled = attempts.filter(F.col("outcome") != "not_sent").withColumn("succeeded", F.col("outcome") == "done")
     next_state = settle_deletions(state, settled, now, policy.deletion_max_attempts)
+    requests = attempts.filter(F.col("outcome") == "not_sent").select("email", "lead_id").distinct()
+    next_state = mark_sent(next_state, requests, now)
     next_state = complete_deletions_by_campaign(next_state, settled.filter(F.col("succeeded")), now)
     removed = settled.filter(F.col("succeeded")).select("email")
     next_blocked = block_addresses(blocked, removed, block_reason, now)
     failed = settled.filter(~F.col("succeeded"))
     payload = F.to_json(F.struct("email", "lead_id"))
     dead = failed.select(
-        content_uuid(F.lit("delete"), F.col("lead_id"), ts_lit(now)).alias("id"), ts_lit(now).alias("occurred_at"),
+        content_uuid(F.lit("delete"), F.coalesce("lead_id", "email"), ts_lit(now)).alias("id"), ts_lit(now).alias("occurred_at"),
         F.lit("delete").alias("phase"), "email", F.lit(None).cast("string").alias("campaign_id"),
         payload.alias("payload"), F.col("status_code").cast("bigint").alias("http_status"),
         F.substring(F.col("error"), 1, 1000).alias("error_text"), F.lit(1).cast("bigint").alias("retry_count"))
-    return DeletionResult(attempts, next_state, next_blocked, dead)
+    return DeletionResult(attempts, requests, next_state, next_blocked, dead)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow.config import AS_OF, DEFAULT_POLICY, Policy
-from leadflow.functions.columns import ts_lit
+from leadflow.functions.columns import non_empty, ts_lit
 from leadflow.operators import drain, errors, inventory, reconcile, reports, responses, text, validation, verification
 from leadflow.operators import eligibility as elig
 from leadflow.sources.export import ITEM_FIELDS, flatten_pages, ingest_pages, latest_items
@@ -123,7 +123,7 @@ def drain_summary(spark: SparkSession, root: str, now: datetime = AS_OF) -> Data
 
 def due_for_check(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    return drain.due_for_check(latest_items(t.pages, ["id"]), t.state, now)
+    return drain.due_for_check(flatten_pages(t.pages, fields=["id"]).filter(non_empty("id")).select("id").distinct(), t.state, now)
 
 
 def explain_drain_queue(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
@@ -318,37 +318,37 @@ def stale_active(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataF
 
 def reconcile_state(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reconcile.reconcile(t.state, flatten_pages(t.pages))
+    return reconcile.reconcile(t.state, flatten_pages(t.pages, fields=reconcile.STATUS_FIELDS))
 
 
 def apply_reconciliation(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    classes = reconcile.reconcile(t.state, flatten_pages(t.pages))
+    classes = reconcile.reconcile(t.state, flatten_pages(t.pages, fields=reconcile.STATUS_FIELDS))
     out = reconcile.apply_reconciliation(t.state, classes, ts_lit(now))
     return out.select("email", "campaign_id", "status", "lead_id", "added_at", "updated_at")
 
 
 def key_differences(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reconcile.key_differences(t.state, flatten_pages(t.pages))
+    return reconcile.key_differences(t.state, flatten_pages(t.pages, fields=["email", "campaign_id"]))
 
 
 def plan_moves(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, root)
     if targets is None:
         targets = reconcile.active_targets(t.state)
-    return reconcile.plan_moves(targets, flatten_pages(t.pages))
+    return reconcile.plan_moves(targets, flatten_pages(t.pages, fields=["id", "email", "campaign_id"]))
 
 
 def confirm_enrolments(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     requests = t.responses.filter(F.col("phase") == "enrol")
-    return reconcile.confirm_enrolments(requests, flatten_pages(t.pages))
+    return reconcile.confirm_enrolments(requests, flatten_pages(t.pages, fields=["id", "campaign_id"]))
 
 
 def missed_completions(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    out = reconcile.missed_completions(t.state, flatten_pages(t.pages), now)
+    out = reconcile.missed_completions(t.state, flatten_pages(t.pages, fields=["email", "status"]), now)
     return out.select("email", "campaign_id", "lead_id", "last_drain_check")
 
 
@@ -390,7 +390,8 @@ def repeated_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_profiles(spark: SparkSession, root: str, addresses: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return reconcile.lead_profiles(addresses, t.state, t.history, t.dead_letters, t.dnc, flatten_pages(t.pages))
+    return reconcile.lead_profiles(addresses, t.state, t.history, t.dead_letters, t.dnc,
+                                   flatten_pages(t.pages, fields=["email", "status"]))
 
 
 # ---------------------------------------------------------------- inventory and health

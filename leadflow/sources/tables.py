@@ -119,30 +119,11 @@ def conform(df: DataFrame, name: str, allow_missing: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-# Paths whose stored schema was found equal to the declared one. Later scans of
-# such a path pass the schema to the reader and skip reading file footers on
-# the driver; a table rewritten with other columns under the same path needs
-# ``forget_checked_paths``.
-_CHECKED: dict[tuple[str, str, str], StructType] = {}
-
-
-def forget_checked_paths() -> None:
-    _CHECKED.clear()
-
-
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                allow_missing: bool = False) -> DataFrame:
     """Typed scan of table ``name`` stored under ``root``."""
     use_utc(spark)
-    path = table_path(root, name)
-    key = (path, fmt, name)
-    if key in _CHECKED:
-        return spark.read.schema(_CHECKED[key]).format(fmt).load(path)
-    raw = spark.read.format(fmt).load(path)
-    out = conform(raw, name, allow_missing=allow_missing)
-    if out is raw:
-        _CHECKED[key] = raw.schema
-    return out
+    return conform(spark.read.format(fmt).load(table_path(root, name)), name, allow_missing=allow_missing)
 
 
 class Tables:
