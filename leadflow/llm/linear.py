@@ -20,16 +20,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Weights of ``x``'s columns and, last, the intercept, by Newton steps; the intercept has no penalty."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30, counts: np.ndarray | None = None) -> np.ndarray:
+    """Weights of ``x``'s columns and, last, the intercept, by Newton steps; the intercept has next to no penalty. ``counts``: how often each row occurs."""
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     w = np.zeros(x.shape[1])
+    counts = np.ones(len(x)) if counts is None else counts
     for _ in range(steps):
         p = sigmoid(x @ w)
-        slope = x.T @ (p - y) + ridge * w
-        curve = (x * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (counts * (p - y)) + ridge * w
+        curve = (x * (counts * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-5:

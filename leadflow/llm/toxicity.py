@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.linear import fit_logistic, labelled_sample, predict
 from leadflow.llm.shared import materialise
-from leadflow.llm.words import words
+from leadflow.llm.words import mix, words
 
 #: Words of a category's model at most, and the chi-squared value from which one is telling.
 MOST_WORDS, LEAST_CHI2 = 256, 40.0
@@ -61,10 +61,11 @@ def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         labels = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(1, batch.num_columns)], axis=1)
         for found in words(batch.column("text"), lower=True, plain=True):
-            key = np.unique(np.stack([found.row_of_word().astype(np.uint64), found.hashes], axis=1), axis=0)
-            lists = labels[found.row + key[:, 0].astype(np.int64)].astype(np.int64)
-            ends = np.arange(len(key) + 1, dtype=np.int32) * np.int32(labels.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(key[:, 1]).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.reshape(-1)))], names=["word", "labels"])
+            rows = found.row_of_word()
+            first = np.unique(found.hashes ^ mix(rows.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+            lists = labels[found.row + rows[first]].astype(np.int64)
+            ends = np.arange(len(first) + 1, dtype=np.int32) * np.int32(labels.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(found.hashes[first].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.reshape(-1)))], names=["word", "labels"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], rows: int = 20_000) -> ToxicityModel:
@@ -92,7 +93,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
             packed = np.packbits(word_table(batch.column("text"), telling) > 0, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in packed], pa.binary()), *(batch.column(c) for c in categories)], names=["bits", *categories])
 
-    found = sample.mapInArrow(bits, ", ".join(["bits binary", *(f"{c} long" for c in categories)])).toPandas().sort_values(["bits", *categories])
+    found = sample.mapInArrow(bits, ", ".join(["bits binary", *(f"{c} long" for c in categories)])).toPandas()
+    # Documents with the same telling words and labels are one row with their number.
+    found = found.groupby(["bits", *categories], as_index=False).size()
+    counts = found["size"].to_numpy(float)
     width = -(-len(telling) // 8)
     x = np.unpackbits(np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(len(found), width), axis=1)[:, : len(telling)].astype(np.float32)
     fold, weights = np.arange(len(x)) % FOLDS, []
@@ -100,8 +104,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
         y = found[c].to_numpy(float)
         unseen = np.zeros(len(x))
         for k in range(FOLDS):
-            unseen[fold == k] = predict(x[fold == k], fit_logistic(x[fold != k], y[fold != k], PENALTY))
-        weights.append(fit_logistic(x, y, PENALTY))
+            unseen[fold == k] = predict(x[fold == k], fit_logistic(x[fold != k], y[fold != k], PENALTY, counts=counts[fold != k]))
+        weights.append(fit_logistic(x, y, PENALTY, counts=counts))
         x = np.column_stack([x, unseen])
     return ToxicityModel(tuple(categories), telling, tuple(weights))
 
