@@ -20,20 +20,36 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30, counts: np.ndarray | None = None) -> np.ndarray:
-    """Weights of ``x``'s columns and, last, the intercept, by Newton steps; the intercept has next to no penalty. ``counts``: how often each row occurs."""
+def fit_logistic(
+    x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 50, counts: np.ndarray | None = None, start: np.ndarray | None = None
+) -> np.ndarray:
+    """Weights of ``x``'s columns and, last, the intercept, which has next to no penalty.
+
+    ``counts`` says how often each row occurs. Newton steps, halved where they would overshoot, lead to the one
+    optimum from any ``start``; a near one saves steps.
+    """
     x = np.column_stack([x, np.ones(len(x))])
+    light = x.astype(np.float32)
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
-    w = np.zeros(x.shape[1])
     counts = np.ones(len(x)) if counts is None else counts
+
+    def loss(w: np.ndarray, margin: np.ndarray) -> float:
+        return counts @ (np.logaddexp(0, margin) - y * margin) + ridge @ (w * w) / 2
+
+    w = np.zeros(x.shape[1]) if start is None else start
+    margin = x @ w
     for _ in range(steps):
-        p = sigmoid(x @ w)
+        p = sigmoid(margin)
         slope = x.T @ (counts * (p - y)) + ridge * w
-        curve = (x * (counts * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
-        w -= step
-        if np.abs(step).max() < 1e-5:
+        # The curvature only steers the steps, so single precision is enough for it.
+        scaled = light * np.sqrt(counts * p * (1 - p)).astype(np.float32)[:, None]
+        step = np.linalg.solve((scaled.T @ scaled).astype(float) + np.diag(ridge), slope)
+        along, now, size = x @ step, loss(w, margin), 1.0
+        while size > 1e-3 and loss(w - size * step, margin - size * along) > now:
+            size /= 2
+        w, margin = w - size * step, margin - size * along
+        if np.abs(step).max() < 1e-4:
             break
     return w
 

@@ -102,10 +102,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     fold, weights = np.arange(len(x)) % FOLDS, []
     for c in categories:
         y = found[c].to_numpy(float)
-        unseen = np.zeros(len(x))
+        unseen, whole = np.zeros(len(x)), fit_logistic(x, y, PENALTY, counts=counts)
         for k in range(FOLDS):
-            unseen[fold == k] = predict(x[fold == k], fit_logistic(x[fold != k], y[fold != k], PENALTY, counts=counts[fold != k]))
-        weights.append(fit_logistic(x, y, PENALTY, counts=counts))
+            rest = fold != k
+            unseen[~rest] = predict(x[~rest], fit_logistic(x[rest], y[rest], PENALTY, counts=counts[rest], start=whole))
+        weights.append(whole)
         x = np.column_stack([x, unseen])
     return ToxicityModel(tuple(categories), telling, tuple(weights))
 
