@@ -1,8 +1,9 @@
 """Whole runs of the three cycles, writing every output of a run to its own folder.
 
 A run reads the current tables from ``root`` and writes the next tables,
-the requests to send and the error log rows under ``out_dir``; the caller
-points the next run at the new snapshots. Plan outputs are written before
+the requests to send and the error log rows under ``out_dir``. It returns
+their paths; given as ``earlier`` to the next run (those of several runs
+merged, the newest last), that run continues from these tables. Plan outputs are written before
 the apply half reads them back, which also cuts the lineage between the
 halves, so a lost executor recomputes at most one half.
 """
@@ -10,6 +11,7 @@ halves, so a lost executor recomputes at most one half.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -27,9 +29,9 @@ from leadflow.streaming import jobs as streams
 
 
 def run_top_up_plan(spark: SparkSession, root: str, out_dir: str, now: datetime,
-                    policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
+                    policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
     """Writes the picks, one request file folder per campaign, and the run's sizing."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, earlier=earlier)
     plan = plan_top_up(t.leads, t.dnc, t.state, t.history, t.blocked, t.pages, t.campaigns, now, policy)
     paths = {"picks": f"{out_dir}/picks", "requests": f"{out_dir}/requests", "sizing": f"{out_dir}/sizing"}
     write_snapshot(plan.picks, paths["picks"])
@@ -39,9 +41,9 @@ def run_top_up_plan(spark: SparkSession, root: str, out_dir: str, now: datetime,
 
 
 def run_top_up_apply(spark: SparkSession, root: str, out_dir: str, now: datetime,
-                     policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
+                     policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
     """Writes the next state with the confirmed enrolments, and the verification requests."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, earlier=earlier)
     applied = apply_top_up(t.responses, t.state, now, policy)
     paths = {"lead_state": f"{out_dir}/lead_state", "verification_requests": f"{out_dir}/verification_requests"}
     write_snapshot(applied.next_state, paths["lead_state"])
@@ -50,13 +52,13 @@ def run_top_up_apply(spark: SparkSession, root: str, out_dir: str, now: datetime
 
 
 def run_drain(spark: SparkSession, root: str, responses_root: str | None, out_dir: str, now: datetime,
-              policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
+              policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
     """The drain plan (removal requests, stamped state, outcome counts) and, given responses, its apply half.
 
     ``responses_root`` holds the ``api_responses`` of the removals; when it
     is None only the plan half runs.
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, earlier=earlier)
     plan = plan_drain(t.state, t.campaigns, t.pages, now, policy)
     paths = {"removals": f"{out_dir}/removals", "checked_state": f"{out_dir}/checked_state",
              "outcomes": f"{out_dir}/outcomes"}
@@ -79,9 +81,9 @@ def run_drain(spark: SparkSession, root: str, responses_root: str | None, out_di
 
 
 def run_verify(spark: SparkSession, root: str, out_dir: str, now: datetime,
-               policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
+               policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
     """Stores polled verdicts, then settles the deletion queue on the resulting state; writes the requests of both."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, earlier=earlier)
     polled = verification_poll(t.state, t.verdicts, now, policy)
     paths = {"polled": f"{out_dir}/polled", "polled_state": f"{out_dir}/polled_state",
              "verification_requests": f"{out_dir}/verification_requests"}

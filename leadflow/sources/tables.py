@@ -9,6 +9,7 @@ plain ``select``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,11 @@ OPTIONAL_COLUMNS: dict[str, set[str]] = {
     },
 }
 
+# Columns that partition a stored table; they are kept where present, so that filters on them skip whole folders.
+PARTITION_COLUMNS: dict[str, str] = {"dead_letters": "date"}
+# Tables of which a run writes a whole next version.
+VERSIONED = ("lead_state", "lead_history", "suppressions", "blocked_addresses")
+
 
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
@@ -116,6 +122,8 @@ def conform(df: DataFrame, name: str, allow_missing: bool = False) -> DataFrame:
             cols.append(F.col(field.name))
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    if PARTITION_COLUMNS.get(name) in present:
+        cols.append(F.col(PARTITION_COLUMNS[name]))
     return df.select(*cols)
 
 
@@ -123,20 +131,31 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                allow_missing: bool = False) -> DataFrame:
     """Typed scan of table ``name`` stored under ``root``."""
     use_utc(spark)
-    return conform(spark.read.format(fmt).load(table_path(root, name)), name, allow_missing=allow_missing)
+    return read_path(spark, table_path(root, name), name, fmt, allow_missing)
+
+
+def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet", allow_missing: bool = False) -> DataFrame:
+    """Typed scan of a table ``name`` stored at ``path``."""
+    return conform(spark.read.format(fmt).load(path), name, allow_missing=allow_missing)
 
 
 class Tables:
-    """Lazy, typed access to the tables stored under one folder."""
+    """Lazy, typed access to the tables stored under one folder.
+
+    ``earlier`` holds the paths that earlier runs returned; the next versions of tables among them replace the folder's.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", earlier: Mapping[str, str] | None = None):
         use_utc(spark)
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.newer = {name: path for name, path in (earlier or {}).items() if name in VERSIONED}
 
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, self.fmt)
+    def read(self, name: str, allow_missing: bool = False) -> DataFrame:
+        if name in self.newer:
+            return read_path(self.spark, self.newer[name], name, allow_missing=allow_missing)
+        return read_table(self.spark, self.root, name, self.fmt, allow_missing=allow_missing)
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -151,7 +170,7 @@ class Tables:
 
     @cached_property
     def state(self) -> DataFrame:
-        return read_table(self.spark, self.root, "lead_state", self.fmt, allow_missing=True)
+        return self.read("lead_state", allow_missing=True)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -9,11 +9,14 @@ from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow import queries
 from leadflow.config import AS_OF, DEFAULT_POLICY
 from leadflow.plans.runs import run_drain, run_top_up_apply, run_top_up_plan, run_verify
+from leadflow.plans.sinks import append_dead_letters
 from leadflow.session import new_run_dir
+from leadflow.sources.tables import Tables
 
 STRICT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
 
@@ -151,6 +154,35 @@ def test_runs_write_their_outputs(spark, small_root):
     assert spark.read.parquet(verified["lead_state"]).count() == queries.upgrade_state_schema(spark, small_root).count()
 
 
+def test_runs_continue_from_the_tables_of_earlier_runs(spark, small_root):
+    now = AS_OF
+    out = new_run_dir(spark, "test-run-chain")
+    paths = run_top_up_apply(spark, small_root, f"{out}/top_up", now)
+    paths |= run_drain(spark, small_root, small_root, f"{out}/drain", now, earlier=paths)
+    first = spark.read.parquet(paths["lead_state"])
+    checked = first.filter(F.col("last_drain_check") == F.lit(now)).select("email", "campaign_id")
+    assert checked.count() > 0
+    paths |= run_verify(spark, small_root, f"{out}/verify", now, earlier=paths)
+    last = spark.read.parquet(paths["lead_state"])
+    assert last.count() == first.count()
+    kept = last.filter(F.col("last_drain_check") == F.lit(now)).select("email", "campaign_id")
+    assert kept.exceptAll(checked).isEmpty() and checked.exceptAll(kept).isEmpty()
+    again = run_drain(spark, small_root, None, f"{out}/drain2", now + timedelta(hours=1), earlier=paths)
+    removed = spark.read.parquet(again["removals"]).select("email", "campaign_id")
+    assert removed.join(checked, ["email", "campaign_id"], "left_semi").isEmpty()
+
+
+def test_error_reports_read_only_the_days_they_need(spark, small_root):
+    root = new_run_dir(spark, "test-error-log")
+    stored = Tables(spark, small_root).dead_letters
+    append_dead_letters(stored, f"{root}/dead_letters.parquet")
+    for report in (queries.failure_counts, queries.top_errors, queries.daily_errors, queries.recent_dead_letters):
+        df = report(spark, root)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*date", plan), report.__name__
+        assert sorted(map(str, df.collect())) == sorted(map(str, report(spark, small_root).collect()))
+
+
 def test_upgrade_fills_missing_columns(spark, small_root):
     from pyspark.sql import functions as F
 
