@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.config import DEFAULT_POLICY, Policy
-from leadflow.functions.columns import LIVE_STATUS_NAMES, MICROS_PER_HOUR, ago, is_blank, ts_lit
+from leadflow.functions.columns import LIVE_STATUS_NAMES, MICROS_PER_HOUR, ago, is_blank, pct, ts_lit
 from leadflow.operators.dedup import keep_first
 
 # Record fields the inventory reads from the export.
@@ -77,3 +77,23 @@ def health_alerts(events: DataFrame, latest: DataFrame, state: DataFrame, campai
     enrol = last.select(F.lit("no_enrolment").alias("check"), hours.alias("value"),
                         F.when(quiet, F.lit("critical")).otherwise(F.lit("ok")).alias("level"))
     return bounce.unionByName(inv).unionByName(enrol)
+
+
+def run_capacity_bands(responses: DataFrame, counts: DataFrame, campaigns: DataFrame, policy: Policy = DEFAULT_POLICY,
+                       warn: float = 70, critical: float = 90) -> DataFrame:
+    """Per run, phase and campaign, the share of the campaign's sending capacity that its leads take, and its band.
+
+    A run may count its leads more than once; the newest count of each campaign holds. Leads of status 1 and 2 take capacity.
+    """
+    live = F.sum(F.when(F.col("status").isin(1, 2), F.col("leads")).otherwise(0))
+    per_count = counts.groupBy("run_id", "campaign_id", "counted_at").agg(live.alias("inventory"))
+    newest = per_count.groupBy(F.col("run_id").alias("_run"), F.col("campaign_id").alias("_counted")).agg(
+        F.max(F.struct("counted_at", "inventory"))["inventory"].alias("inventory"))
+    capacity = F.floor(F.col("mailboxes") * F.col("daily_sends_per_mailbox") * F.lit(policy.inventory_multiplier))
+    limits = campaigns.select("campaign_id", capacity.cast("bigint").alias("capacity"))
+    out = responses.select("run_id", "phase", "campaign_id").distinct()
+    out = out.join(newest, F.col("run_id").eqNullSafe(F.col("_run")) & F.col("campaign_id").eqNullSafe(F.col("_counted")), "left")
+    out = out.join(limits, "campaign_id", "left").withColumn("used_pct", pct(F.col("inventory"), F.col("capacity"), 1))
+    used = F.col("used_pct")
+    band = F.when(used < warn, "green").when(used < critical, "yellow").when(used >= critical, "red")
+    return out.select("run_id", "phase", "campaign_id", "inventory", "capacity", "used_pct", band.alias("band"))

@@ -246,6 +246,11 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return responses.run_summary(Tables(spark, root).responses)
 
 
+def run_capacity_bands(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory.run_capacity_bands(t.responses, t.run_inventory, t.campaigns)
+
+
 def failure_counts(spark: SparkSession, root: str, now: datetime = AS_OF, kind: str = "verification_failed") -> DataFrame:
     return errors.failure_counts(Tables(spark, root).dead_letters, now, kind)
 

@@ -67,6 +67,9 @@ SCHEMAS: dict[str, str] = {
         "response_id BIGINT, run_id STRING, seq BIGINT, ts TIMESTAMP, phase STRING, email STRING, "
         "lead_id STRING, campaign_id STRING, status_code INT, text STRING"
     ),
+    "run_inventory": (
+        "count_id BIGINT, run_id STRING, counted_at TIMESTAMP, campaign_id STRING, status INT, leads BIGINT"
+    ),
     "verification_results": (
         "email STRING, lead_id STRING, ts TIMESTAMP, verification_status STRING, "
         "catch_all BOOLEAN, credits_used DOUBLE"
@@ -196,6 +199,10 @@ class Tables:
     def responses(self) -> DataFrame:
         return self.read("api_responses")
 
+    @cached_property
+    def run_inventory(self) -> DataFrame:
+        return self.read("run_inventory")
+
     @cached_property
     def verdicts(self) -> DataFrame:
         return self.read("verification_results")
