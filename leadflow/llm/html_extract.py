@@ -3,7 +3,7 @@
 The standard library's parser streams a page's events. Each block of text becomes a line with its length, its tags and the
 elements around it. Lines of an article have much text for few tags; menus and footers have little for many. The ratios are smoothed
 over neighbouring lines by a Gaussian and split into two clusters. The lines of the upper one
-select the content region: the innermost element, or the page's article, that holds nearly all of their text. The page's text is every line of
+select the content region: the page's article if it holds most of their text, else the innermost element that holds nearly all of it. The page's text is every line of
 that region that isn't part of something else, such as a form, an advert or a reader's comment.
 """
 
@@ -138,18 +138,15 @@ def _held(lines: list, sizes: np.ndarray) -> dict[int, int]:
     return held
 
 
-def _article(elements: list, lines: list, sizes: np.ndarray) -> int | None:
-    """The page's article, else its main part; a page with many articles alike has none."""
-    outer: dict[str, dict[int, int]] = {"article": {}, "main": {}}
-    for (_, _, around), size in zip(lines, sizes.tolist(), strict=True):
-        for tag, found in outer.items():
-            i = next((i for i in around if elements[i][0] == tag), None)
-            if i is not None:
-                found[i] = found.get(i, 0) + size
-    for found in outer.values():
-        if found and 2 * max(found.values()) > sum(found.values()):
-            return max(found, key=found.get)
-    return None
+def _region(elements: list, lines: list, weight: np.ndarray) -> int | None:
+    """The article or else the main part with most of the weight; without one, the innermost holder of nearly all of it."""
+    held, total = _held(lines, weight), weight.sum()
+    # Elements are numbered in page order, so the lowest is the outermost.
+    for tag in ("article", "main"):
+        found = min((i for i, w in held.items() if elements[i][0] == tag and 2 * w > total), default=None)
+        if found is not None:
+            return found
+    return max((i for i, w in held.items() if elements[i][0] in HOLDERS and 10 * w >= 9 * total > 0), default=None)
 
 
 def main_text(html: str | None) -> str:
@@ -169,12 +166,7 @@ def main_text(html: str | None) -> str:
     beside = {i for i, size in _held(lines, sizes).items() if elements[i][1] and 10 * size < 9 * sizes.sum()}
     marked = np.array([not beside.isdisjoint(around) for _, _, around in lines])
     own = np.where(marked, 0, sizes)
-    region = _article(elements, lines, own)
-    if region is None:
-        weight = np.where(upper, own, 0) if (upper & ~marked).any() else own
-        held = _held(lines, weight)
-        # The innermost holder of nearly all the text; elements are numbered in page order.
-        region = max((i for i, w in held.items() if elements[i][0] in HOLDERS and 10 * w >= 9 * weight.sum() > 0), default=None)
+    region = _region(elements, lines, np.where(upper, own, 0) if (upper & ~marked).any() else own)
     kind = elements[region][0] if region is not None else ""
     # An article within the article is a reader's comment; outside of articles, a header is the site's.
     other = {"article": "article", "main": ""}.get(kind, "header")

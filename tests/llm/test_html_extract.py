@@ -27,6 +27,13 @@ def test_layouts(name):
     assert main_text(PAGES[name]) == TEXT
 
 
+def test_short_article_beside_the_text():
+    teaser = "<article><h2>Read next</h2><p>A short teaser.</p></article>"
+    for tag in ("div", "section"):
+        assert main_text(f"<body><nav>{MENU}</nav><{tag}>{INNER}<p>{LONG}</p></{tag}>{teaser}</body>") == f"{TEXT}\n{LONG.strip()}"
+    assert main_text(f"<body><main>{teaser}</main><div>{INNER}<p>{LONG}</p></div></body>") == f"{TEXT}\n{LONG.strip()}"
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "  ", "<", "<nav>a</nav>", "<script>x", "plain\n text")] == ["", "", "", "<", "", "", "plain text"]
     assert main_text("<p>" * 20_000 + "deep" + "</div>" * 20_000) == "deep"
