@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never shown, or never part of an article.
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas select option button textarea datalist audio video map".split())
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside form menu dialog label".split())
 #: Elements that begin a line of their own.
 LINES = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Of these, those that hold other lines; the rest ends with the next line.
@@ -36,9 +36,7 @@ _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    if tag in ASIDE:
-        return True
+def _is_marked(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
     for name, value in attributes:
@@ -54,7 +52,7 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[str, bool]] = []  # tag, and whether it is beside the article
+        self.elements: list[tuple[str, bool]] = []  # tag, and whether its attributes mark it as beside the article
         self.open: list[int] = []
         self.names: dict[str, int] = {}  # how many are open of each
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
@@ -79,13 +77,13 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in HIDDEN:
             self.hidden = tag
-        elif tag in LINES:
+        elif tag in LINES or tag == "label" and self.names.get("form"):
             self._end_line()
             if self.open and self.elements[self.open[-1]][0] not in HOLDERS:
                 self._close(len(self.open) - 1)
             if tag not in EMPTY:
                 self.open.append(len(self.elements))
-                self.elements.append((tag, _is_aside(tag, attributes)))
+                self.elements.append((tag, _is_marked(tag, attributes)))
                 self.names[tag] = self.names.get(tag, 0) + 1
                 self.around = tuple(self.open)
         elif tag == "br":
@@ -102,7 +100,7 @@ class _Lines(HTMLParser):
                 self.hidden = ""
             return
         self.tags += 1
-        if tag in LINES:
+        if tag in LINES or self.names.get(tag):
             self._end_line()
             if self.names.get(tag):
                 at = len(self.open) - 1
@@ -138,6 +136,23 @@ def _held(lines: list, sizes: np.ndarray) -> dict[int, int]:
     return held
 
 
+def _around_article(elements: list, lines: list) -> set[int]:
+    """Elements of the ASIDE kinds that hold the article, as they are around the whole page or were never closed."""
+    sizes = np.array([len(text) for text, _, _ in lines])
+    tags = [{elements[i][0] for i in around} for _, _, around in lines]
+    held, total = _held(lines, sizes), sizes.sum()
+    # A menu has no paragraphs, and a sidebar longer than the article has the article outside.
+    prose = _held(lines, np.array([not t.isdisjoint(("p", "article", "main")) for t in tags]))
+    named = np.array([not t.isdisjoint(("article", "main")) for t in tags])
+    inside = _held(lines, named)
+    found = {i for i, size in held.items() if elements[i][0] in ASIDE - {"form"} and 10 * size >= 9 * total and prose[i] and inside[i] == named.sum()}
+    # Without its controls and labels, a form has little text of its own.
+    rest = [x for x in lines if not any(elements[i][0] in ASIDE - {"form"} and i not in found for i in x[2])]
+    held = _held(rest, np.array([len(text) for text, _, _ in rest]))
+    total = sum(len(text) for text, _, _ in rest)
+    return found | {i for i, size in held.items() if elements[i][0] == "form" and 2 * size > total}
+
+
 def _region(elements: list, lines: list, weight: np.ndarray) -> int | None:
     """The article or else the main part with most of the weight; without one, the innermost holder of nearly all of it."""
     held, total = _held(lines, weight), weight.sum()
@@ -157,7 +172,10 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser._end_line()
     elements = parser.elements
-    lines = [x for x in parser.lines if not any(elements[i][0] in ASIDE for i in x[2])]
+    aside = {i for i, (tag, _) in enumerate(elements) if tag in ASIDE}
+    if aside and parser.lines:
+        aside -= _around_article(elements, parser.lines)
+    lines = [x for x in parser.lines if aside.isdisjoint(x[2])]
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines])

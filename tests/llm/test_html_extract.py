@@ -34,6 +34,18 @@ def test_short_article_beside_the_text():
     assert main_text(f"<body><main>{teaser}</main><div>{INNER}<p>{LONG}</p></div></body>") == f"{TEXT}\n{LONG.strip()}"
 
 
+def test_elements_around_the_article():
+    login = "<label for=n>Your name</label><input id=n><select><option>One</select>"
+    page = f"<nav>{MENU}</nav>{NOTES}<div>{login}</div><div class=content>{INNER}</div><footer>About us</footer>"
+    assert main_text(f"<body><form id=aspnetForm method=post>{page}</form></body>") == TEXT
+    for tag in ("form", "form class=search-form", "nav", "aside", "menu", "dialog"):
+        assert main_text(f"<body><{tag}><input name=q><article>{INNER}</article></body>") == TEXT
+    assert main_text(f"<body><header>Site</header><nav>{MENU}</nav><form><input><main><h1>Short</h1><p>Few words.</p></main>") == "Short\nFew words."
+    # Those beside it stay out, even if they are longer.
+    assert main_text(f"<body><article><p>Few words.</p></article><aside><p>{LONG}</p></aside><nav>{MENU}</nav></body>") == "Few words."
+    assert main_text(f"<nav><h2>Menu</h2>{MENU}</nav>") == ""
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "  ", "<", "<nav>a</nav>", "<script>x", "plain\n text")] == ["", "", "", "<", "", "", "plain text"]
     assert main_text("<p>" * 20_000 + "deep" + "</div>" * 20_000) == "deep"
