@@ -32,19 +32,32 @@ MARKS = frozenset((
     "footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion recommended related replies reply respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets"
 ).split())
+#: Words that only say which part or place of a page a name means.
+PLACES = frozenset("a area article articles bar block body bottom box button buttons col column container content form group header icons inner item items left links list main middle outer page panel post posts right section site the title top wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: How surely an element is beside the article by its attributes: as its id may be the anchor of a section, or its class has a word of MARKS among others, or all of a name says so.
+ANCHOR, PARTLY, SURELY = 1, 2, 3
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def _is_marked(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+def _mark(tag: str, attributes: list[tuple[str, str | None]]) -> int:
+    """How surely the attributes set an element beside the article; 0 if they don't."""
+    found = 0
     if tag in ("html", "body", "main", "article"):
-        return False
+        return found
     for name, value in attributes:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and _HIDING.search(value):
-            return True
-        if name in ("class", "id", "role") and value and any(w.lower() in MARKS for w in _WORDS.findall(value)):
-            return True
-    return False
+            return SURELY
+        # The id of a heading is an anchor made from its text.
+        if value and (name in ("class", "role") or name == "id" and tag not in HEADINGS):
+            for part in value.split():
+                words = {w.lower() for w in _WORDS.findall(part)}
+                if not words.isdisjoint(MARKS):
+                    if words <= MARKS | PLACES:
+                        return SURELY
+                    found = max(found, ANCHOR if name == "id" else PARTLY)
+    return found
 
 
 class _Lines(HTMLParser):
@@ -52,7 +65,7 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[str, bool]] = []  # tag, and whether its attributes mark it as beside the article
+        self.elements: list[tuple[str, int]] = []  # tag, and how surely its attributes set it beside the article
         self.open: list[int] = []
         self.names: dict[str, int] = {}  # how many are open of each
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
@@ -83,7 +96,7 @@ class _Lines(HTMLParser):
                 self._close(len(self.open) - 1)
             if tag not in EMPTY:
                 self.open.append(len(self.elements))
-                self.elements.append((tag, _is_marked(tag, attributes)))
+                self.elements.append((tag, _mark(tag, attributes)))
                 self.names[tag] = self.names.get(tag, 0) + 1
                 self.around = tuple(self.open)
         elif tag == "br":
@@ -181,8 +194,13 @@ def main_text(html: str | None) -> str:
     sizes = np.array([len(text) for text, _, _ in lines])
     upper = text_lines(sizes / np.array([1 + tags for _, tags, _ in lines]))
     # What holds nearly all text isn't beside the article, whatever its name says.
-    beside = {i for i, size in _held(lines, sizes).items() if elements[i][1] and 10 * size < 9 * sizes.sum()}
-    marked = np.array([not beside.isdisjoint(around) for _, _, around in lines])
+    named = {i: size for i, size in _held(lines, sizes).items() if elements[i][1] and 10 * size < 9 * sizes.sum()}
+    # Nor is a part of the article whose name only has such a word, as "related-work"; its lines are like the article's.
+    dense = _held(lines, np.where(upper, sizes, 0)) if any(elements[i][1] < SURELY for i in named) else {}
+    beside = {i for i, size in named.items() if elements[i][1] == SURELY or 2 * dense[i] < size}
+    # A class is more often a sidebar's than a section's, so it doesn't help to choose the region.
+    apart = beside | {i for i in named if elements[i][1] == PARTLY}
+    marked = np.array([not apart.isdisjoint(around) for _, _, around in lines])
     own = np.where(marked, 0, sizes)
     region = _region(elements, lines, np.where(upper, own, 0) if (upper & ~marked).any() else own)
     kind = elements[region][0] if region is not None else ""

@@ -46,6 +46,16 @@ def test_elements_around_the_article():
     assert main_text(f"<nav><h2>Menu</h2>{MENU}</nav>") == ""
 
 
+def test_names_of_sections_within_the_article():
+    parts = f"""<section id="related-work"><h2 id="Social_media">Social media</h2><p>{LONG}</p></section><div id="search-and-ranking"><p>{LONG}</p></div><div class="search-theory"><p>{LONG}</p></div>"""
+    text = "\n".join([TEXT, "Social media", *[LONG.strip()] * 3])
+    beside = f"""<div class="comment-list"><p>{LONG}</p></div><div class="share-this-story">{MENU}</div>"""
+    assert main_text(f"<body><nav>{MENU}</nav><article>{INNER}{parts}{beside}</article></body>") == text
+    more = f"<p>{LONG}</p>" * 3
+    sections = f"<section id=intro>{INNER}{more}</section><section id=related-work>{more}</section>"
+    assert main_text(f"<body><nav>{MENU}</nav><div>{sections}</div><div class='latest-news-sidebar'><p>{LONG}</p></div></body>") == "\n".join([TEXT, *[LONG.strip()] * 6])
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "  ", "<", "<nav>a</nav>", "<script>x", "plain\n text")] == ["", "", "", "<", "", "", "plain text"]
     assert main_text("<p>" * 20_000 + "deep" + "</div>" * 20_000) == "deep"
