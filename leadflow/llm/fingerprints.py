@@ -4,8 +4,9 @@ Every term of a text votes with its weight on 128 signed sums, one for each bit
 hash; the signs are the fingerprint. Terms are the text's words and pairs of neighbouring words, a pair
 with three times a word's weight, as single words are often common to all texts.
 
-Two fingerprints that differ in up to ``r`` bits agree in one of ``r + 1`` blocks of
-bits at least. So one table for each block, keyed by it, finds them all.
+Two fingerprints that differ in up to ``r`` bits agree in two of ``r + 2`` blocks of
+bits at least. So one table for each block but the last, keyed by it, brings them together; within a
+key, only those that agree in a later block as well are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from leadflow.llm.words import mix, sequences, words
 BITS = 128
 #: Weight of a run of so many words.
 TERM_WEIGHTS = {1: 1, 2: 3}
+#: Bits in which a lightly edited copy differs at most. With one percent of the words changed, 97 percent of copies are as near; unrelated texts differ in about 62.
+NEAR_BITS = 12
 _SLICE = 512  # texts whose edited forms are made at a time
 _EDITED = "doc_id long, n_chars long, edited_sha256 string, print binary, edited_print binary, next_print binary"
 
@@ -156,19 +159,25 @@ def _near_counts(radius: int):
             number, block = table.column("table").to_numpy(), table.column("block").to_numpy()
             copies = table.column("copies").to_numpy()
             across = table.column("low").to_numpy() != table.column("high").to_numpy()
-            left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(bits))
-            near, step = np.zeros(len(bits), dtype=np.int64), 1
-            at = np.flatnonzero(left > step)
-            while at.size:
-                a, b = at, at + step
-                differ = bits[a] ^ bits[b]
-                # A pair counts in the first table that finds it.
-                parts = _keys(differ, radius)
-                ok = (np.bitwise_count(differ).sum(axis=1) <= radius) & (np.argmin(parts != 0, axis=1) == number[a]) & (~across[a] | (block[a] != block[b]))
-                np.add.at(near, a[ok], copies[b[ok]])
-                np.add.at(near, b[ok], copies[a[ok]])
-                step += 1
-                at = at[left[at] > step]
+            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            keys, near = _keys(bits, radius), np.zeros(len(bits), dtype=np.int64)
+            for second in range(1, keys.shape[1]):
+                rows = np.flatnonzero(number < second)
+                rows = rows[np.lexsort((keys[rows, second], group[rows]))]
+                ends = np.flatnonzero((np.diff(group[rows]) != 0) | (keys[rows[1:], second] != keys[rows[:-1], second])) + 1
+                runs = np.diff(np.concatenate([[0], ends, [len(rows)]]))
+                left = np.repeat(np.cumsum(runs), runs) - np.arange(len(rows))
+                at, step = np.flatnonzero(left > 1), 1
+                while at.size:
+                    a, b = rows[at], rows[at + step]
+                    differ = bits[a] ^ bits[b]
+                    ok = np.flatnonzero((np.bitwise_count(differ[:, 0]) + np.bitwise_count(differ[:, 1]) <= radius) & (~across[a] | (block[a] != block[b])))
+                    # A pair counts where the first two blocks that it agrees in bring it together.
+                    ok = ok[(keys[a[ok], :second] == keys[b[ok], :second]).sum(axis=1) == 1]
+                    np.add.at(near, a[ok], copies[b[ok]])
+                    np.add.at(near, b[ok], copies[a[ok]])
+                    step += 1
+                    at = at[left[at] > step]
             some = np.flatnonzero(near)
             yield pa.RecordBatch.from_arrays([pa.array([prints[i] for i in some], pa.binary()), pa.array(near[some])], names=["fingerprint", "near"])
 
@@ -176,8 +185,8 @@ def _near_counts(radius: int):
 
 
 def _keys(bits: np.ndarray, radius: int) -> np.ndarray:
-    """The fingerprints' ``radius + 1`` blocks of bits, each as a number; a block has 64 bits at most."""
-    cut = np.linspace(0, BITS, max(radius + 1, BITS // 64) + 1).astype(int)
+    """The fingerprints' ``radius + 2`` blocks of bits, each as a number; a block has 64 bits at most."""
+    cut = np.linspace(0, BITS, radius + 3).astype(int)
     single = np.unpackbits(np.ascontiguousarray(bits).view(np.uint8).reshape(len(bits), BITS // 8), axis=1)
     out = np.zeros((len(bits), len(cut) - 1), dtype=np.uint64)
     for k, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)):
@@ -187,7 +196,7 @@ def _keys(bits: np.ndarray, radius: int) -> np.ndarray:
     return out
 
 
-def near_counts(prints: DataFrame, radius: int = 3, block_rows: int = 4096) -> DataFrame:
+def near_counts(prints: DataFrame, radius: int = NEAR_BITS, block_rows: int = 8192) -> DataFrame:
     """For every distinct ``fingerprint``, how many rows have one within ``radius`` bits, its own rows included: ``copies`` and ``n_near``.
 
     ``prints`` has ``fingerprint`` (16 bytes); rows without one are left out. Equal fingerprints are counted before the search. A key
@@ -198,7 +207,7 @@ def near_counts(prints: DataFrame, radius: int = 3, block_rows: int = 4096) -> D
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = _keys(np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), np.uint64).reshape(-1, BITS // 64), radius)
-            for k in range(keys.shape[1]):
+            for k in range(keys.shape[1] - 1):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, k, np.int32)), pa.array(keys[:, k].view(np.int64)), batch.column("fingerprint"), batch.column("copies")], names=["table", "key", "fingerprint", "copies"])
 
     keyed = distinct.mapInArrow(tables, "table int, key long, fingerprint binary, copies long")

@@ -61,7 +61,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint, how it follows an edit of half the text, and how many documents are within 3 bits."""
+    """Every document's fingerprint, how it follows an edit of half the text, and how many documents are as near as lightly edited copies."""
     found = fingerprints.edit_likeness(_table(spark, folder, "documents"))
     near = fingerprints.near_counts(found.select(F.unhex("fingerprint").alias("fingerprint")))
     near = near.select(F.lower(F.hex("fingerprint")).alias("fingerprint"), "n_near")

@@ -44,6 +44,19 @@ def test_search_finds_all_within_the_radius(spark):
         assert got == {v: (values.count(v), sum((v ^ w).bit_count() <= radius for w in values)) for v in values}
 
 
+def test_search_finds_lightly_edited_copies(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    texts = [rng.choices(vocabulary, k=300) for _ in range(200)]
+    edited = [list(t) for t in texts]
+    for words in edited:
+        for k in rng.sample(range(300), 3):
+            words[k] = rng.choice(vocabulary)
+    prints = [bytes(p) for p in simhash(pa.array([" ".join(t) for t in texts + edited]))]
+    found = {bytes(r.fingerprint): r.n_near for r in near_counts(spark.createDataFrame([(p,) for p in prints], "fingerprint binary")).collect()}
+    assert sum(found[p] == 2 for p in prints) > 0.9 * len(prints)
+
+
 def test_empty_tables(spark):
     assert edit_likeness(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_counts(spark.createDataFrame([], "fingerprint binary")).count() == 0
