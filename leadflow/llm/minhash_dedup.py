@@ -41,8 +41,9 @@ class NearDuplicateRule:
     # Hashes of a signature, compared so many at a time.
     hashes: int = 128
     batch: int = 32
-    # Chance below which a candidate pair is dropped unverified.
-    miss: float = 1e-4
+    # Chance below which a candidate pair is dropped unverified. This drops a pair at exactly
+    # 80 percent once in 860,000 times; with the bands, it is lost once in 228,000 times at most.
+    miss: float = 3e-7
     # Classes of a band, and shingles of a group, that one block holds at most.
     block_classes: int = 1024
     block_shingles: int = 1_000_000

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from math import comb
+
+import numpy as np
 
 from leadflow.llm.graph import components
 from leadflow.llm.minhash_dedup import DEFAULT_RULE, least_matches, near_duplicates
@@ -69,6 +72,18 @@ def test_match_bounds_never_drop_a_likely_pair():
         assert 0 < least < 0.8 * n
 
 
+def test_pruning_loses_no_more_pairs_than_the_bands():
+    rule, share = DEFAULT_RULE, DEFAULT_RULE.percent / 100
+    match = share + (1 - share) / 256
+    chances, done, lost = np.ones(1), 0, 0.0
+    for n, least in least_matches(rule):
+        more = n - done
+        chances = np.convolve(chances, [comb(more, k) * match**k * (1 - match) ** (more - k) for k in range(more + 1)])
+        lost += chances[:least].sum()
+        chances[:least], done = 0, n
+    assert lost <= (1 - share**rule.band_hashes) ** rule.bands
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, k) for k in range(8, 60)] + [(5, 5), (61, 62), (62, 61), (None, 4)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
