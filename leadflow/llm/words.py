@@ -22,6 +22,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: For words of letters and digits only, all other ASCII characters separate.
 _SYMBOL = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+_NO_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -97,10 +98,14 @@ def blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = end
 
 
-def words(column: pa.Array, lower: bool = False, plain: bool = False) -> Iterator[Words]:
-    """The words of every text, block by block; ``lower`` hashes A-Z as a-z, and ``plain`` splits at ASCII symbols too."""
+def words(column: pa.Array, lower: bool = False, plain: bool = False, letters: bool = False) -> Iterator[Words]:
+    """The words of every text, block by block.
+
+    ``lower`` hashes A-Z as a-z, ``plain`` splits at ASCII symbols too, and ``letters`` at all ASCII characters but letters.
+    """
+    apart = _NO_LETTER if letters else _SYMBOL if plain else _SPACE
     for row, data, offsets in blocks(column):
-        space = (_SYMBOL if plain else _SPACE)[data]
+        space = apart[data]
         inside = ~space
         begins, lasts = inside.copy(), inside.copy()
         begins[1:] &= space[:-1]
