@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import embedding_dedup, fingerprints, html_extract, minhash_dedup, mixing, packing, quality, substring_dedup, token_files, toxicity
+from leadflow.llm import divergence, embedding_dedup, fingerprints, html_extract, minhash_dedup, mixing, packing, quality, substring_dedup, token_files, toxicity, warc
 from leadflow.llm.tokens import read_tokenizer
 from leadflow.session import new_run_dir
 
@@ -93,3 +93,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scored = quality.score_quality(docs, quality.fit_quality(docs, _table(spark, folder, "labels")))
     return scored.select("doc_id", F.col("good").alias("kept"), "quality_score", "document_score", "site_score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source of documents is from the others of its language, and its ten most telling terms."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read back, in the order of their index, what each record holds or refers to."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    found = warc.capture_index(warc.read_archives(spark, path).drop("payload"))
+    page = lambda record: F.regexp_extract(record, "<page:(.+)>", 1).cast("long")
+    refers_to = F.when(F.col("refers_to").isNotNull(), page("refers_to"))
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to"))
