@@ -1,13 +1,14 @@
 """Token ids of whole columns of texts with a byte-level BPE tokenizer.
 
-The tokenizer's pattern always begins a new piece at a single space before a
-visible character, so a text's ids are those of its parts cut at such spaces, one after
-another. Most parts are frequent words; their ids are kept in a table of fixed size.
+The tokenizer's pattern always begins a new piece at a single space or line break before a visible
+character, and where a letter or digit is followed by a common mark. So a text's ids are those of its parts cut at such
+places, one after another. Most parts are frequent words; their ids are kept in a table of fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +19,21 @@ from leadflow.llm.shared import ranges
 from leadflow.llm.words import blocks, span_hashes
 
 #: The table has 2 to this power places, for parts of at most so many ids.
-_TABLE_BITS, _TABLE_IDS = 19, 10
-#: New parts are joined to texts of about so many bytes; the library needs many times a text's size.
-_JOINED_BYTES = 1 << 15
+_TABLE_BITS, _TABLE_IDS = 20, 10
+#: New parts are joined to texts of about so many bytes; the library is slower with longer ones.
+_JOINED_BYTES = 1 << 12
 
 #: First bytes of characters that are certainly not white space.
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
 _VISIBLE[0xC3:0xF5] = True
 _VISIBLE[[0xE1, 0xE2, 0xE3]] = False
+#: Bytes that a space before a visible character is cut at, and marks that end a run of letters or digits.
+_BREAK = np.zeros(256, dtype=bool)
+_BREAK[[0x0A, 0x20]] = True
+_WORD = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b".,;:!?)")] = True
 
 
 def read_tokenizer(path: str) -> str:
@@ -34,6 +41,12 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+@lru_cache(maxsize=1)
+def encoder(spec: str) -> Encoder:
+    """The encoder of this process, which keeps its table from task to task."""
+    return Encoder(spec)
+
+
 class Encoder:
     """Encodes columns of texts; adds no special tokens of its own."""
 
@@ -41,7 +54,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.keys = np.zeros(1 << _TABLE_BITS, dtype=np.uint64)
         self.sizes = np.zeros(1 << _TABLE_BITS, dtype=np.uint8)
-        self.ids = np.zeros((1 << _TABLE_BITS, _TABLE_IDS), dtype=np.uint32)
+        self.used = np.zeros(1 << _TABLE_BITS, dtype=bool)
+        self.ids = np.zeros((1 << _TABLE_BITS, _TABLE_IDS), dtype=np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         # A vocabulary entry has a character for each byte; added tokens are plain text.
         self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
         for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
@@ -56,7 +70,11 @@ class Encoder:
         """
         for row, data, offsets in blocks(column):
             cut = np.zeros(len(data) + 1, dtype=bool)
-            cut[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]] if len(data) > 1 else False
+            if len(data) > 1:
+                cut[:-2] = _BREAK[data[:-1]] & _VISIBLE[data[1:]]
+                cut[1:-1] |= _WORD[data[:-1]] & _MARK[data[1:]]
+            # What follows a text's last byte belongs to the next text.
+            cut[offsets[1:] - 1] = False
             cut[offsets] = True
             starts = np.flatnonzero(cut)
             starts, ends = starts[:-1], starts[1:]
@@ -85,10 +103,14 @@ class Encoder:
         out[ranges(at[known], sizes[known])] = self.ids.reshape(-1)[ranges(places[known] * _TABLE_IDS, sizes[known])]
         out[ranges(at[new], sizes[new])] = fresh[ranges(begins[which], sizes[new])]
 
+        # A part that was found again keeps its place once when another wants it.
+        self.used[places[known]] = True
         short = np.flatnonzero(lengths <= _TABLE_IDS)
         slots = (distinct[short] >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
         slots, last = np.unique(slots, return_index=True)
-        short = short[last]
+        free = ~self.used[slots]
+        self.used[slots] = False
+        slots, short = slots[free], short[last[free]]
         self.keys[slots], self.sizes[slots] = distinct[short], lengths[short]
         self.ids.reshape(-1)[ranges(slots * _TABLE_IDS, lengths[short])] = fresh[ranges(begins[short], lengths[short])]
         return sizes, out
@@ -96,10 +118,11 @@ class Encoder:
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each part, and all ids.
 
-        The parts that begin with a space are encoded as few texts: no token crosses from one to
-        the next, so the tokens' bytes tell where each part ends. The others, first parts of texts, follow one by one.
+        The parts that begin with a space or line break before a visible character are encoded as few texts: no token crosses from one
+        to the next, so the tokens' bytes tell where each part ends. The others, marks and first parts of texts, follow one by one.
         """
-        spaced = data[starts] == 0x20 if len(starts) else np.zeros(0, dtype=bool)
+        spaced = ends - starts > 1
+        spaced[spaced] = _BREAK[data[starts[spaced]]] & _VISIBLE[data[starts[spaced] + 1]]
         part_ends = np.cumsum((ends - starts)[spaced])
         joined = data[ranges(starts[spaced], (ends - starts)[spaced])].tobytes()
         cuts = [0, *part_ends[np.flatnonzero(np.diff(part_ends // _JOINED_BYTES))].tolist(), len(joined)]

@@ -34,6 +34,14 @@ def test_ids_equal_those_of_whole_texts(texts):
     assert got == [ids_of(t, 2) for t in texts]
 
 
+@given(st.lists(st.text(alphabet="a \n.", max_size=6), max_size=30))
+@settings(max_examples=400, deadline=None)
+def test_parts_of_other_texts_do_not_change_ids(texts):
+    ENCODER.keys[:] = 0
+    got = [ids[a:b].tolist() for _, ids, ends in ENCODER.encode(pa.array(texts, pa.string()), 2) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    assert got == [ids_of(t, 2) for t in texts]
+
+
 def made_up_texts(n: int) -> list[str | None]:
     rng = random.Random(5)
     return [None, "", " ", "word " * 9000, *(" ".join(rng.choices(["the", "of", "lead", "né", "\n", "zqx17"], k=int(rng.paretovariate(0.7)) % 6000)) for _ in range(n))]
