@@ -10,7 +10,8 @@ that region that isn't part of something else, such as a form, an advert or a re
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,6 +26,8 @@ ASIDE = frozenset("nav footer aside form menu dialog label".split())
 LINES = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Of these, those that hold other lines; the rest ends with the next line.
 HOLDERS = LINES - frozenset("p h1 h2 h3 h4 h5 h6 hr dt dd li".split())
+#: Hidden elements that may hold others of their kind.
+NESTED = frozenset("object svg template".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in the names of an element's class, id or role that mark something beside the article.
 MARKS = frozenset((
@@ -61,20 +64,23 @@ def _mark(tag: str, attributes: list[tuple[str, str | None]]) -> int:
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, tags in it, and the numbers of the elements around it, outermost first."""
+    """Collects a page's lines: text, tags in it, and the number of the element that it lies in; -1 outside of all."""
 
-    def __init__(self):
+    def __init__(self, ends: Counter[str]):
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[str, int]] = []  # tag, and how surely its attributes set it beside the article
+        # Tag, and how surely its attributes set it beside the article; and the element around each.
+        self.elements: list[tuple[str, int]] = []
+        self.parents: list[int] = []
         self.open: list[int] = []
         self.names: dict[str, int] = {}  # how many are open of each
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.hidden, self.text, self.tags, self.around = "", [], 0, ()
+        self.lines: list[tuple[str, int, int]] = []
+        self.ends = ends  # end tags to come of the hidden kinds
+        self.hidden, self.depth, self.text, self.tags = "", 0, [], 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.around))
+            self.lines.append((text, self.tags, self.open[-1] if self.open else -1))
             self.tags = 0
         self.text = []
 
@@ -82,34 +88,41 @@ class _Lines(HTMLParser):
         for i in self.open[at:]:
             self.names[self.elements[i][0]] -= 1
         del self.open[at:]
-        self.around = tuple(self.open)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.hidden:
+            self.depth += tag == self.hidden and tag in NESTED
             return
         self.tags += 1
         if tag in HIDDEN:
-            self.hidden = tag
+            # One that is never closed doesn't hide the rest of the page, unless its text is code.
+            if self.ends[tag] > 0 or tag in ("script", "style", "head"):
+                self.hidden, self.depth = tag, 1
         elif tag in LINES or tag == "label" and self.names.get("form"):
             self._end_line()
             if self.open and self.elements[self.open[-1]][0] not in HOLDERS:
                 self._close(len(self.open) - 1)
             if tag not in EMPTY:
+                self.parents.append(self.open[-1] if self.open else -1)
                 self.open.append(len(self.elements))
                 self.elements.append((tag, _mark(tag, attributes)))
                 self.names[tag] = self.names.get(tag, 0) + 1
-                self.around = tuple(self.open)
         elif tag == "br":
             self.text.append(" ")
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag in HIDDEN:  # it holds nothing
+            return
         self.handle_starttag(tag, attributes)
         if tag not in EMPTY and tag not in LINES:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in HIDDEN:
+            self.ends[tag] -= 1
         if self.hidden:
-            if tag == self.hidden or self.hidden == "head" and tag == "html":
+            self.depth -= tag == self.hidden
+            if not self.depth or self.hidden == "head" and tag == "html":
                 self.hidden = ""
             return
         self.tags += 1
@@ -133,86 +146,99 @@ def text_lines(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     smooth = np.convolve(np.log1p(ratios), weights)[len(reach) // 2 :][: len(ratios)] / np.convolve(np.ones(len(ratios)), weights)[len(reach) // 2 :][: len(ratios)]
     low, high = smooth.min(), smooth.max()
     for _ in range(20):
-        upper = smooth >= (low + high) / 2
+        upper = smooth >= (low + high) / 2 - 1e-9
         if upper.all():
             break
         low, high = smooth[~upper].mean(), smooth[upper].mean()
-    return upper
+    # Lines whose ratios differ by less than half on average are of one kind.
+    return upper if high - low > 0.4 else np.ones(len(ratios), dtype=bool)
+
 
+class _Page:
+    """The lines of a page and its tree of elements, which are numbered in page order: an element comes before those in it."""
 
-def _held(lines: list, sizes: np.ndarray) -> dict[int, int]:
-    """How much text each element holds."""
-    held: dict[int, int] = {}
-    for (_, _, around), size in zip(lines, sizes.tolist(), strict=True):
-        for i in around:
-            held[i] = held.get(i, 0) + size
-    return held
+    def __init__(self, parser: _Lines):
+        self.elements, self.parents = parser.elements, parser.parents
+        self.texts = [text for text, _, _ in parser.lines]
+        self.at = np.array([at for _, _, at in parser.lines], dtype=np.int64)
+        self.sizes = np.array([len(text) for text in self.texts])
+        self.ratios = self.sizes / np.array([1 + tags for _, tags, _ in parser.lines])
 
+    def held(self, weight: np.ndarray) -> list[int]:
+        """The weight of the lines in each element."""
+        out = np.bincount(self.at + 1, weight, len(self.elements) + 1)[1:].tolist()
+        for i in range(len(out) - 1, 0, -1):
+            if self.parents[i] >= 0:
+                out[self.parents[i]] += out[i]
+        return out
 
-def _around_article(elements: list, lines: list) -> set[int]:
+    def within(self, chosen: Callable[[int], bool], region: int = -1) -> np.ndarray:
+        """Which lines lie in a chosen element; with a region, it and the elements around it don't count."""
+        out: list[bool] = []
+        for i, parent in enumerate(self.parents):
+            out.append(i != region and (parent >= 0 and out[parent] or chosen(i)))
+        return np.array([*out, False])[self.at]
+
+
+def _around_article(page: _Page) -> set[int]:
     """Elements of the ASIDE kinds that hold the article, as they are around the whole page or were never closed."""
-    sizes = np.array([len(text) for text, _, _ in lines])
-    tags = [{elements[i][0] for i in around} for _, _, around in lines]
-    held, total = _held(lines, sizes), sizes.sum()
+    elements, total = page.elements, page.sizes.sum()
     # A menu has no paragraphs, and a sidebar longer than the article has the article outside.
-    prose = _held(lines, np.array([not t.isdisjoint(("p", "article", "main")) for t in tags]))
-    named = np.array([not t.isdisjoint(("article", "main")) for t in tags])
-    inside = _held(lines, named)
-    found = {i for i, size in held.items() if elements[i][0] in ASIDE - {"form"} and 10 * size >= 9 * total and prose[i] and inside[i] == named.sum()}
+    named = page.within(lambda i: elements[i][0] in ("article", "main"))
+    held, inside = page.held(page.sizes), page.held(named)
+    prose = page.held(page.within(lambda i: elements[i][0] == "p") | named)
+    found = {i for i, size in enumerate(held) if elements[i][0] in ASIDE - {"form"} and 10 * size >= 9 * total and prose[i] and inside[i] == named.sum()}
     # Without its controls and labels, a form has little text of its own.
-    rest = [x for x in lines if not any(elements[i][0] in ASIDE - {"form"} and i not in found for i in x[2])]
-    held = _held(rest, np.array([len(text) for text, _, _ in rest]))
-    total = sum(len(text) for text, _, _ in rest)
-    return found | {i for i, size in held.items() if elements[i][0] == "form" and 2 * size > total}
+    rest = np.where(page.within(lambda i: elements[i][0] in ASIDE - {"form"} and i not in found), 0, page.sizes)
+    return found | {i for i, size in enumerate(page.held(rest)) if elements[i][0] == "form" and 2 * size > rest.sum()}
 
 
-def _region(elements: list, lines: list, weight: np.ndarray) -> int | None:
-    """The article or else the main part with most of the weight; without one, the innermost holder of nearly all of it."""
-    held, total = _held(lines, weight), weight.sum()
-    # Elements are numbered in page order, so the lowest is the outermost.
+def _region(page: _Page, weight: np.ndarray) -> int:
+    """The article or else the main part with most of the weight; without one, the innermost holder of nearly all of it; -1 for the whole page."""
+    held, total = page.held(weight), weight.sum()
     for tag in ("article", "main"):
-        found = min((i for i, w in held.items() if elements[i][0] == tag and 2 * w > total), default=None)
-        if found is not None:
+        found = next((i for i, w in enumerate(held) if page.elements[i][0] == tag and 2 * w > total), -1)
+        if found >= 0:
             return found
-    return max((i for i, w in held.items() if elements[i][0] in HOLDERS and 10 * w >= 9 * total > 0), default=None)
+    return max((i for i, w in enumerate(held) if page.elements[i][0] in HOLDERS and 10 * w >= 9 * total > 0), default=-1)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, one in a line, with single spaces; empty if there is none."""
-    parser = _Lines()
+    html = html or ""
+    parser = _Lines(Counter(tag for tag in map(str.lower, re.findall(r"</([a-zA-Z]+)", html)) if tag in HIDDEN))
     # A head that is never closed ends where the body begins.
-    parser.feed(re.sub(r"<body", "</head><body", html or "", count=1, flags=re.I))
+    parser.feed(re.sub(r"<body", "</head><body", html, count=1, flags=re.I))
     parser.close()
     parser._end_line()
-    elements = parser.elements
+    if not parser.lines:
+        return ""
+    page = _Page(parser)
+    elements, sizes = page.elements, page.sizes
+    # All lines that are shown are clustered, before anything is known of their elements.
+    upper = text_lines(page.ratios)
     aside = {i for i, (tag, _) in enumerate(elements) if tag in ASIDE}
-    if aside and parser.lines:
-        aside -= _around_article(elements, parser.lines)
-    lines = [x for x in parser.lines if aside.isdisjoint(x[2])]
-    if not lines:
+    if aside:
+        aside -= _around_article(page)
+    out = page.within(aside.__contains__)
+    if out.all():
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines])
-    upper = text_lines(sizes / np.array([1 + tags for _, tags, _ in lines]))
+    sizes = np.where(out, 0, sizes)
+    dense = np.where(upper, sizes, 0)
     # What holds nearly all text isn't beside the article, whatever its name says.
-    named = {i: size for i, size in _held(lines, sizes).items() if elements[i][1] and 10 * size < 9 * sizes.sum()}
+    named = {i: size for i, size in enumerate(page.held(sizes)) if elements[i][1] and 10 * size < 9 * sizes.sum()}
     # Nor is a part of the article whose name only has such a word, as "related-work"; its lines are like the article's.
-    dense = _held(lines, np.where(upper, sizes, 0)) if any(elements[i][1] < SURELY for i in named) else {}
-    beside = {i for i, size in named.items() if elements[i][1] == SURELY or 2 * dense[i] < size}
+    thick = page.held(dense)
+    beside = {i for i, size in named.items() if elements[i][1] == SURELY or 2 * thick[i] < size}
     # A class is more often a sidebar's than a section's, so it doesn't help to choose the region.
-    apart = beside | {i for i in named if elements[i][1] == PARTLY}
-    marked = np.array([not apart.isdisjoint(around) for _, _, around in lines])
-    own = np.where(marked, 0, sizes)
-    region = _region(elements, lines, np.where(upper, own, 0) if (upper & ~marked).any() else own)
-    kind = elements[region][0] if region is not None else ""
+    apart = page.within(lambda i: i in beside or i in named and elements[i][1] == PARTLY)
+    region = _region(page, np.where(apart, 0, dense if dense[~apart].any() else sizes))
     # An article within the article is a reader's comment; outside of articles, a header is the site's.
-    other = {"article": "article", "main": ""}.get(kind, "header")
-    out = []
-    for text, _, around in lines:
-        if region is None or region in around:
-            inside = around[around.index(region) + 1 :] if region is not None else around
-            if not any(i in beside or elements[i][0] == other for i in inside):
-                out.append(text)
-    return "\n".join(out)
+    other = {"article": "article", "main": ""}.get(elements[region][0] if region >= 0 else "", "header")
+    if region >= 0:
+        out |= ~page.within(lambda i: i == region)
+    out |= page.within(lambda i: i in beside or elements[i][0] == other, region)
+    return "\n".join(text for text, left in zip(page.texts, out.tolist(), strict=True) if not left)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

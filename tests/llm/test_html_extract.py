@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
+import numpy as np
 import pytest
 
+from leadflow.llm import html_extract
 from leadflow.llm.html_extract import extract_pages, main_text
 
 LONG = "This paragraph of the article says something at length, with commas, and goes on for a while. " * 3
@@ -56,6 +60,31 @@ def test_names_of_sections_within_the_article():
     assert main_text(f"<body><nav>{MENU}</nav><div>{sections}</div><div class='latest-news-sidebar'><p>{LONG}</p></div></body>") == "\n".join([TEXT, *[LONG.strip()] * 6])
 
 
+def test_clusters_choose_the_region(monkeypatch):
+    """Without telling elements or names, only the ratio of text to tags separates the article from lists of links."""
+    links = "<div>" + "".join(f'<div><a href="/{i}"><b>Item</b> number {i}</a></div>' for i in range(40)) + "</div>"
+    page = f"<body>{links}<div>{INNER}<p>{LONG}</p></div>{links}</body>"
+    assert main_text(page) == f"{TEXT}\n{LONG.strip()}"
+    rng = np.random.default_rng(1)
+    monkeypatch.setattr(html_extract, "text_lines", lambda ratios: rng.random(len(ratios)) < 0.5)
+    assert all(main_text(page) != f"{TEXT}\n{LONG.strip()}" for _ in range(5))
+
+
+def test_hidden_elements_never_closed_or_nested():
+    for tag in ("noscript", "button", "object", "select"):
+        assert main_text(f"<body><nav>{MENU}</nav><{tag}><article>{INNER}</article></body>") == TEXT
+    for tag in ("svg", "object"):
+        assert main_text(f"<body><article>{INNER}<{tag}>no<{tag}>no</{tag}>{LONG}</{tag}></article></body>") == TEXT
+    assert main_text(f"<body><article>{INNER}<svg/><iframe src=x></iframe></article></body>") == TEXT
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div>" * 50_000 + "deep") == "deep"
+    assert main_text("<div>word" * 50_000).count("word") >= 45_000
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "  ", "<", "<nav>a</nav>", "<script>x", "plain\n text")] == ["", "", "", "<", "", "", "plain text"]
     assert main_text("<p>" * 20_000 + "deep" + "</div>" * 20_000) == "deep"
