@@ -12,15 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.linear import fit_logistic, labelled_sample, predict
 from leadflow.llm.shared import materialise
 from leadflow.llm.words import mix, words
 
-#: Words of a category's model at most, and the chi-squared value from which one is telling.
-MOST_WORDS, LEAST_CHI2 = 256, 40.0
+#: The chi-squared value from which a word is telling. All such words count.
+LEAST_CHI2 = 40.0
 FOLDS = 5
 #: A light one: a single telling word can be enough.
 PENALTY = 0.1
@@ -57,7 +57,7 @@ def word_table(column: pa.Array, telling: np.ndarray) -> np.ndarray:
 
 
 def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different word of each document, with the document's labels."""
+    """Each different word of each document, with the document's fold and labels."""
     for batch in batches:
         labels = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(1, batch.num_columns)], axis=1)
         for found in words(batch.column("text"), lower=True, plain=True):
@@ -71,48 +71,69 @@ def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], rows: int = 20_000) -> ToxicityModel:
     """Fit the chain on ``rows`` labelled documents at most; ``labels`` has a column of 0 and 1 for each category.
 
-    Documents with equal texts count once.
+    Documents with equal texts count once. The words of a model that predicts for a fold are chosen without that fold.
+    Without labelled documents every score is one half.
     """
     sample = labelled_sample(docs, labels, list(categories), rows).dropDuplicates(["text"])
-    sample = materialise(sample.select("text", *(F.col(c).cast("long").alias(c) for c in categories)), "labelled")
-    counts = sample.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in categories)).first()
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
+    sample = materialise(sample.select("text", fold, *(F.col(c).cast("long").alias(f"label_{i}") for i, c in enumerate(categories))), "labelled")
+    # For every fold, and for each word in it: documents, and those of each category.
+    tallies = [(k, i) for k in range(FOLDS) for i in range(len(categories) + 1)]
+    tally = lambda label: [F.coalesce(F.sum(F.when(label(0) == k, label(i) if i else F.lit(1))), F.lit(0)).alias(f"n_{k}_{i}") for k, i in tallies]
+    totals = sample.agg(*tally(lambda i: F.col(f"label_{i - 1}") if i else F.col("fold"))).first()
     in_words = sample.mapInArrow(_document_words, "word long, labels array<long>")
-    has = in_words.groupBy("word").agg(F.count("*").alias("n"), *(F.sum(F.col("labels")[i]).alias(c) for i, c in enumerate(categories))).where("n >= 5")
-    has, telling = materialise(has, "labelled"), set()
-    for c in categories:
-        n, positive = float(counts.n), float(counts[c])
-        a, b = F.col(c), F.col("n") - F.col(c)
-        gap = a * (n - positive) - b * positive
-        chi2 = n * gap * gap / F.greatest(F.lit(positive * (n - positive)) * F.col("n") * (n - F.col("n")), F.lit(1.0))
-        best = has.select("word", chi2.alias("chi2")).where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "word").limit(MOST_WORDS)
-        telling |= {r.word for r in best.collect()}
-    telling = np.sort(np.array(sorted(telling), dtype=np.int64).view(np.uint64))
+    has = in_words.groupBy("word").agg(F.count("*").alias("n"), *tally(lambda i: F.col("labels")[i])).where("n >= 5")
+
+    def telling(i: int, out: int | None) -> Column:
+        """Whether a word tells category i apart, by all folds but one."""
+        folds = [k for k in range(FOLDS) if k != out]
+        n, positive = (float(sum(totals[f"n_{k}_{x}"] for k in folds)) for x in (0, i + 1))
+        uses, own = (sum(F.col(f"n_{k}_{x}") for k in folds) for x in (0, i + 1))
+        gap = own * (n - positive) - (uses - own) * positive
+        return n * gap * gap / F.greatest(F.lit(positive * (n - positive)) * uses * (n - uses), F.lit(1.0)) >= LEAST_CHI2
+
+    parts = [*range(FOLDS), None]
+    found = has.select("word", F.array(*[telling(i, k) for i in range(len(categories)) for k in parts]).alias("tells")).where(F.exists("tells", lambda x: x)).collect()
+    found.sort(key=lambda r: r.word % (1 << 64))
+    chosen = np.array([r.word % (1 << 64) for r in found], dtype=np.uint64)
+    tells = np.array([r.tells for r in found], dtype=bool).reshape(len(chosen), len(categories), len(parts))
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = np.packbits(word_table(batch.column("text"), telling) > 0, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in packed], pa.binary()), *(batch.column(c) for c in categories)], names=["bits", *categories])
+            packed = np.packbits(word_table(batch.column("text"), chosen) > 0, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in packed], pa.binary()), *batch.columns[1:]], names=["bits", *batch.schema.names[1:]])
 
-    found = sample.mapInArrow(bits, ", ".join(["bits binary", *(f"{c} long" for c in categories)])).toPandas()
+    known = ["fold", *(f"label_{i}" for i in range(len(categories)))]
+    rows_of = sample.mapInArrow(bits, ", ".join(["bits binary", *(f"{c} long" for c in known)])).toPandas()
     # Documents with the same telling words and labels are one row with their number.
-    found = found.groupby(["bits", *categories], as_index=False).size()
-    counts = found["size"].to_numpy(float)
-    width = -(-len(telling) // 8)
-    x = np.unpackbits(np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(len(found), width), axis=1)[:, : len(telling)].astype(np.float32)
-    fold, weights = np.arange(len(x)) % FOLDS, []
-    for c in categories:
-        y = found[c].to_numpy(float)
-        unseen, whole = np.zeros(len(x)), fit_logistic(x, y, PENALTY, counts=counts)
+    rows_of = rows_of.groupby(["bits", *known], as_index=False).size()
+    counts, fold = rows_of["size"].to_numpy(float), rows_of["fold"].to_numpy()
+    width = -(-len(chosen) // 8)
+    x = np.unpackbits(np.frombuffer(b"".join(rows_of["bits"]), np.uint8).reshape(len(rows_of), width), axis=1)[:, : len(chosen)].astype(np.float32)
+    weights = []
+    for i in range(len(categories)):
+        y = rows_of[f"label_{i}"].to_numpy(float)
+
+        def fitted(rest: np.ndarray, part: int, i=i, x=x, y=y, start=None) -> np.ndarray:
+            """Weights for all columns; words that don't tell in these rows have none."""
+            used = np.concatenate([tells[:, i, part], np.ones(i + 1, dtype=bool)])
+            out = np.zeros(len(used))
+            out[used] = fit_logistic(x[rest][:, used[:-1]], y[rest], PENALTY, counts=counts[rest], start=None if start is None else start[used])
+            return out
+
+        whole, unseen = fitted(np.ones(len(x), dtype=bool), FOLDS), np.zeros(len(x))
         for k in range(FOLDS):
-            rest = fold != k
-            unseen[~rest] = predict(x[~rest], fit_logistic(x[rest], y[rest], PENALTY, counts=counts[rest], start=whole))
+            unseen[fold == k] = predict(x[fold == k], fitted(fold != k, k, start=whole))
         weights.append(whole)
         x = np.column_stack([x, unseen])
-    return ToxicityModel(tuple(categories), telling, tuple(weights))
+    return ToxicityModel(tuple(categories), chosen, tuple(weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` with ``toxicity``, a struct of each category's probability. A null text counts as empty."""
+    """All columns of ``docs`` with ``toxicity``, a struct of each category's probability, in place of any such column.
+
+    A null text counts as empty, and every row is scored, also a repeated one. An empty table stays empty.
+    """
 
     @F.arrow_udf(", ".join(f"{c} double" for c in model.categories))
     def score(text: pa.Array) -> pa.Array:
