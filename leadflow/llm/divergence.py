@@ -22,6 +22,8 @@ from leadflow.llm.shared import materialise, sorted_groups, whole_groups
 from leadflow.llm.words import words
 
 _COUNTS = "lang string, source string, term string, n long, docs long"
+#: A task hands its sums on once it holds so many.
+_HELD_TERMS = 1 << 19
 _PRICES = "lang string, source string, item string, price long"
 
 
@@ -52,11 +54,26 @@ def _sums(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.nda
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch the uses and documents of every term by language and source; a row without a term for each language and source."""
+    """The uses and documents of every term by language and source, summed as far as memory allows; and a row without a term for each language and source."""
+    names = [f.split()[0] for f in _COUNTS.split(", ")]
     for batch in batches:
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         groups, group = np.unique(lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy(), return_inverse=True)
-        keys, values, spelled = [], [], {}
+        lang, source = (column.dictionary.take(pa.array(at)) for column, at in zip((lang, source), np.divmod(groups, len(source.dictionary)), strict=True))
+        yield pa.RecordBatch.from_arrays([lang, source, pa.nulls(len(groups), pa.string()), *[pa.array(np.zeros(len(groups), np.int64))] * 2], names=names)
+
+        keys: list[tuple] = []
+        values: list[list] = []
+        spelled: dict[int, bytes] = {}
+
+        def summed(keys=keys, values=values, spelled=spelled, lang=lang, source=source) -> pa.RecordBatch:
+            (hashes, own), (uses, docs) = _sums([np.concatenate(k) for k in zip(*keys, strict=True)], [np.concatenate(v) for v in zip(*values, strict=True)])
+            distinct, at = np.unique(hashes, return_inverse=True)
+            terms = pa.array([spelled[h].lower() for h in distinct.tolist()], pa.binary()).cast(pa.string())
+            for held in (keys, values, spelled):
+                held.clear()
+            return pa.RecordBatch.from_arrays([lang.take(pa.array(own)), source.take(pa.array(own)), terms.take(pa.array(at)), pa.array(uses), pa.array(docs)], names=names)
+
         for found in words(batch.column("text"), lower=True, letters=True):
             hashes, first, term = np.unique(found.hashes, return_index=True, return_inverse=True)
             if not len(hashes):
@@ -71,14 +88,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for h, a, b in zip(hashes.tolist(), found.starts[first].tolist(), found.ends[first].tolist(), strict=True):
                 if h not in spelled:
                     spelled[h] = raw[a:b]
-        lang, source = (names.dictionary.take(pa.array(at)) for names, at in zip((lang, source), np.divmod(groups, len(source.dictionary)), strict=True))
-        yield pa.RecordBatch.from_arrays([lang, source, pa.nulls(len(groups), pa.string()), *[pa.array(np.zeros(len(groups), np.int64))] * 2], names=[f.split()[0] for f in _COUNTS.split(", ")])
+            if sum(len(k[0]) for k in keys) >= _HELD_TERMS:
+                yield summed()
         if keys:
-            (hashes, own), (uses, docs) = _sums([np.concatenate(k) for k in zip(*keys, strict=True)], [np.concatenate(v) for v in zip(*values, strict=True)])
-            distinct, at = np.unique(hashes, return_inverse=True)
-            terms = pa.array([spelled[h].lower() for h in distinct.tolist()], pa.binary()).cast(pa.string())
-            own = pa.array(own)
-            yield pa.RecordBatch.from_arrays([lang.take(own), source.take(own), terms.take(pa.array(at)), pa.array(uses), pa.array(docs)], names=[f.split()[0] for f in _COUNTS.split(", ")])
+            yield summed()
 
 
 def _price(p: np.ndarray, q: np.ndarray) -> np.ndarray:

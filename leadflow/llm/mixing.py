@@ -99,7 +99,8 @@ def mix_sources(docs: DataFrame, tree: dict[str, str], weights: dict[str, dict[s
     cuts = last.join(cuts, levels, "left").select(*levels, F.coalesce(F.col("inside"), start - 1).alias("cut"), F.lit(True).alias("partly"))
     plan = materialise(budgets.join(cuts, levels, "left"), "mixture")
 
-    chosen = docs.withColumns({**path, "id_": text_hash}).join(plan, levels)
+    # The documents' own columns travel in one, so that their names don't matter.
+    chosen = docs.select(F.struct("*").alias("row"), *(c.alias(k) for k, c in path.items()), text_hash.alias("id_")).join(plan, levels)
     more = F.when(F.col("partly") & (F.xxhash64("id_", F.lit(seed), "epochs") <= F.col("cut")), 1).otherwise(0)
     chosen = chosen.withColumn("_times", (F.col("epochs") + more).cast("int")).where("_times > 0")
-    return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns, "epoch")
+    return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1), "_times"))).select("row.*", "epoch")

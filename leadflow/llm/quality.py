@@ -115,7 +115,9 @@ def score_quality(docs: DataFrame, model: QualityModel, host: str = "source", pa
         features = form_features(text)
         return pa.array(np.where(features.any(axis=1), model.score(features), 0.0))
 
-    scored = docs.drop(*new).withColumns({"document_score": score("text"), "_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_path": F.coalesce(F.col(path).cast("string"), F.lit(""))})
+    # The documents' own columns travel in one, so that their names don't matter.
+    site = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((host, "_host"), (path, "_path"))]
+    scored = docs.select(F.struct(*docs.drop(*new).columns).alias("row"), score("text").alias("document_score"), *site)
     # One row for each path; its size doesn't depend on the number of documents.
     paths = materialise(scored.where("document_score > 0").groupBy("_host", "_path").agg(F.count("*").alias("n"), F.sum("document_score").alias("good")), "sites")
     hosts = paths.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
@@ -129,4 +131,4 @@ def score_quality(docs: DataFrame, model: QualityModel, host: str = "source", pa
     odds = _logit(F.col("document_score")) + _logit(F.col("site_score")) - _logit(F.col("mean"))
     joined = scored.join(materialise(sites, "sites"), ["_host", "_path"], "left")
     joined = joined.withColumn("quality_score", F.when(F.col("document_score") > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0))
-    return joined.withColumn("good", F.col("quality_score") >= 0.5).select(*docs.drop(*new).columns, *new)
+    return joined.withColumn("good", F.col("quality_score") >= 0.5).select("row.*", *new)

@@ -206,7 +206,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     between remaining words stays. Rows without an id count as the last documents; rows that repeat
     an id are one document, so they don't cut each other.
     """
-    docs = docs.drop("n_words", "n_removed", "chunk")
+    # A column that has the name of the chunks' own gets another until the end.
+    spare = "_".join(docs.columns)
+    docs = docs.drop("n_words", "n_removed").withColumnRenamed("chunk", spare)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = _Search(window, parts)
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(parts * _CHUNKS)).cast("int")
@@ -217,4 +219,4 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     windows = chunks.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(lambda t, found: search.extend(t, found), "part int, chunk int, hashes binary, ids binary, several binary")
     repeats = windows.groupBy("part").applyInArrow(lambda t: search.smallest(t), "chunk int, part int, hashes binary, ids binary")
     schema = docs.schema.add("n_words", "long").add("n_removed", "long")
-    return chunks.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(lambda t, found: search.cut(t, found), schema)
+    return chunks.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(lambda t, found: search.cut(t, found), schema).withColumnRenamed(spare, "chunk")
