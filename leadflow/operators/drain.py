@@ -254,10 +254,10 @@ def due_rows(state: DataFrame, campaigns: DataFrame, now: datetime,
 
 
 def queue_order() -> list[Column]:
-    """Oldest check first (never checked counts as the epoch), then address and id."""
+    """Oldest check first (never checked counts as the epoch), then address, id and campaign."""
     epoch = F.timestamp_micros(F.lit(0))
     return [F.coalesce(F.col("last_drain_check"), epoch).asc(), F.col("email").asc_nulls_first(),
-            F.col("lead_id").asc_nulls_first()]
+            F.col("lead_id").asc_nulls_first(), F.col("campaign_id").asc_nulls_last()]
 
 
 def queue_positions(state: DataFrame, campaigns: DataFrame, now: datetime, batch: int = 1000,

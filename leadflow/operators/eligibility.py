@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from leadflow.config import DEFAULT_POLICY
 from leadflow.functions.columns import (ago, clean_email, date_lit, non_empty, parse_strict_utc,
                                         strip_blanks)
-from leadflow.operators.dedup import top_k
+from leadflow.operators.dedup import keep_first, top_k
 
 ROLE_PREFIXES = ["info", "support", "help", "sales", "hello", "admin", "contact", "team", "noreply", "no-reply"]
-CONTACTABLE_SYNTAX = r"^[a-z0-9._%+\-]+@[a-z0-9.\-]+\.[a-z]{2,}$"
+CONTACTABLE_SYNTAX = r"^[a-z0-9._%+\-]+@[a-z0-9.\-]+\.[a-z]{2,}\z"
 CONTACTABLE_ROLE = r"^(" + "|".join(p.replace("-", r"\-") for p in ROLE_PREFIXES) + r")@"
 
 
@@ -222,27 +222,28 @@ def explain_eligibility(addresses: DataFrame | None, leads: DataFrame, dnc: Data
 def ready_merchants(merchants: DataFrame, state: DataFrame, history: DataFrame, dnc: DataFrame, now: datetime,
                     threshold: int = DEFAULT_POLICY.segment_threshold,
                     cooldown_days: int = DEFAULT_POLICY.cooldown_days) -> DataFrame:
-    """Ready pool of a merchant directory (``domain``, ``contact_email``, ``shopify_verified``, ...).
+    """Ready pool of a merchant directory (``domain``, ``contact_email``, ``verified``, ...), one row per shop.
 
-    Verified merchants with an address that is not on the do-not-contact
-    list, has no completion within the cooldown, and is either untracked or
-    tracked only after a failed verification. Addresses compare exactly, as
-    stored, and NULL revenue counts as SMB. The result is DISTINCT.
+    Verified merchants with an address whose address and domain aren't
+    suppressed, that finished no sequence within the cooldown, and that are either untracked or
+    tracked only after a failed verification. Of a shop's repeated listings the one with the largest revenue counts.
+    Addresses compare lower-trimmed, and an unknown revenue counts as SMB.
     """
-    base = merchants.filter(F.coalesce(F.col("shopify_verified"), F.lit(False)) & non_empty("contact_email"))
-    tracked = state.groupBy(F.col("email").alias("_st_email")).agg(
+    base = merchants.withColumn("email", clean_email("contact_email"))
+    base = base.filter(F.coalesce(F.col("verified"), F.lit(False)) & non_empty("email"))
+    base = keep_first(base, ["domain"], [F.col("annual_revenue").desc_nulls_last(), F.col("email").asc(),
+                                         F.col("location").asc_nulls_last(), F.col("country_code").asc_nulls_last()])
+    tracked = state.groupBy(clean_email("email").alias("_st_email")).agg(
         F.bool_or(F.coalesce(F.col("status") == "verification_failed", F.lit(False))).alias("_failed_verification"))
-    dnc_emails = dnc.select(F.col("email").alias("_dnc_email")).filter(F.col("_dnc_email").isNotNull())
-    recent = (history.filter(F.col("completed_at") > ago(now, days=cooldown_days))
-                     .select(F.col("email").alias("_h_email")))
-    out = base.join(tracked, base["contact_email"] == tracked["_st_email"], "left")
-    out = out.filter(F.col("_st_email").isNull() | F.col("_failed_verification"))
-    out = out.join(dnc_emails, out["contact_email"] == dnc_emails["_dnc_email"], "left_anti")
-    out = out.join(recent, out["contact_email"] == recent["_h_email"], "left_anti")
-    return out.select(
-        "domain", F.col("contact_email").alias("email"),
-        assign_segment(F.coalesce(F.col("annual_revenue"), F.lit(0.0)), threshold).alias("sequence_target"),
-        "annual_revenue", "location", "country_code").distinct()
+    tracked = tracked.filter(~F.col("_failed_verification")).select(F.col("_st_email").alias("_key"))
+    active = active_suppressions(dnc)
+    recent = history.filter(F.col("completed_at") > ago(now, days=cooldown_days)).select(clean_email("email").alias("_key"))
+    busy = tracked.unionByName(recent).unionByName(active.select(clean_email("email").alias("_key")))
+    out = base.join(busy.filter(F.col("_key").isNotNull()), base["email"] == F.col("_key"), "left_anti")
+    domains = active.select(F.lower("domain").alias("_domain")).filter(non_empty("_domain"))
+    out = out.join(domains, F.lower(out["domain"]) == domains["_domain"], "left_anti")
+    return out.select("domain", "email", assign_segment(F.coalesce(F.col("annual_revenue"), F.lit(0)), threshold).alias("sequence_target"),
+                      "annual_revenue", "location", "country_code")
 
 
 def rollout_sample(leads: DataFrame, pct: int = 10, enabled: bool = True) -> DataFrame:

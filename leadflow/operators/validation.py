@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.columns import clean_email
 
-ADDRESS_SYNTAX = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$"
+ADDRESS_SYNTAX = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"
 
 # Disposable-mail domains the first validator rejects.
 DISPOSABLE_DOMAINS = ["10minutemail.com", "guerrillamail.com", "mailinator.com", "tempmail.org", "temp-mail.org",

@@ -27,7 +27,7 @@ from leadflow.functions.columns import content_uuid, is_success, non_empty, ts_l
 from leadflow.operators.dedup import keep_first
 from leadflow.operators.drain import DRAIN_FIELDS, classify_drain, due_rows, queue_order
 from leadflow.operators.mutations import (append_history, append_suppressions, history_rows, merge_outcomes,
-                                          touch_examined, unsubscribe_rows)
+                                          touch_checked, touch_examined, unsubscribe_rows)
 from leadflow.sources.export import flatten_pages
 
 
@@ -100,12 +100,17 @@ def queued_records(pages: DataFrame, queued: DataFrame) -> DataFrame:
 
 
 def plan_drain(state: DataFrame, campaigns: DataFrame, pages: DataFrame, now: datetime,
-               policy: Policy = DEFAULT_POLICY) -> DrainPlan:
-    """Queue, removal requests, the state with check times stamped, and counts per outcome."""
+               policy: Policy = DEFAULT_POLICY, stamp_without_id: bool = False) -> DrainPlan:
+    """Queue, removal requests, the state with check times stamped, and counts per outcome.
+
+    ``stamp_without_id`` also stamps examined rows without a lead id, which can't be looked up, so that
+    they don't hold a place in the next run's queue.
+    """
     queued = queue(state, campaigns, now, policy)
     checked = lookup(queued, queued_records(pages, queued), now, policy)
     removals = removal_requests(checked, policy.removal_batch)
-    stamped = touch_examined(state, examined_rows(state, campaigns, now, policy), now)
+    examined = examined_rows(state, campaigns, now, policy)
+    stamped = touch_examined(state, examined, now) if stamp_without_id else touch_checked(state, examined.filter(non_empty("lead_id")), now)
     outcome = F.when(F.col("should_drain"), F.col("reason")).otherwise(F.lit("kept"))
     outcomes = checked.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).cast("bigint").alias("leads"))
     return DrainPlan(checked, removals, stamped, outcomes)
@@ -114,8 +119,8 @@ def plan_drain(state: DataFrame, campaigns: DataFrame, pages: DataFrame, now: da
 def removal_results(removals: DataFrame, responses: DataFrame) -> DataFrame:
     """Each removal with the latest ``remove`` response for its lead id and whether it succeeded."""
     answers = responses.filter((F.col("phase") == "remove") & non_empty("lead_id"))
-    # Removals are at most drain_queue_size ids, so they are broadcast to cut the response log first.
-    wanted = F.broadcast(removals.select(F.col("lead_id").alias("_wid")).filter(F.col("_wid").isNotNull()).distinct())
+    # The log is cut to the removed ids first. These are few after a queued check and any number after a full one.
+    wanted = removals.select(F.col("lead_id").alias("_wid")).filter(F.col("_wid").isNotNull())
     answers = answers.join(wanted, answers["lead_id"] == wanted["_wid"], "left_semi")
     latest = keep_first(answers, ["lead_id"], [F.col("ts").desc(), F.col("response_id").desc()]).select(
         F.col("lead_id").alias("_rid"), "status_code", "text", F.col("ts").alias("answered_at"))

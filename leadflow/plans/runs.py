@@ -14,16 +14,22 @@ import uuid
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.config import DEFAULT_POLICY, Policy
+from leadflow.operators.drain import due_rows
 from leadflow.operators.mutations import (append_history, append_suppressions, apply_current_verdicts,
                                           apply_statuses, history_rows, unsubscribe_rows)
+from leadflow.operators.responses import dead_letters_from_failures
 from leadflow.plans.drain import apply_drain, plan_drain
+from leadflow.plans.lookups import apply_full_check, apply_lookups, full_check, settle_lookups
+from leadflow.plans.settle import dispatch_verifications
+from leadflow.plans.settle import settle_verifications as settle_answers
 from leadflow.plans.sinks import append_dead_letters, write_requests, write_snapshot
 from leadflow.plans.top_up import apply_top_up, plan_top_up
 from leadflow.plans.verify import deletion_cycle, verification_poll
+from leadflow.sources.setup import reset_report, reset_tables
 from leadflow.sources.tables import Tables
 from leadflow.streaming import jobs as streams
 
@@ -44,7 +50,7 @@ def run_top_up_apply(spark: SparkSession, root: str, out_dir: str, now: datetime
                      policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
     """Writes the next state with the confirmed enrolments, and the verification requests."""
     t = Tables(spark, root, earlier=earlier)
-    applied = apply_top_up(t.responses, t.state, now, policy)
+    applied = apply_top_up(t.responses, t.state, now, policy, skip_tracked=True)
     paths = {"lead_state": f"{out_dir}/lead_state", "verification_requests": f"{out_dir}/verification_requests"}
     write_snapshot(applied.next_state, paths["lead_state"])
     write_snapshot(applied.verification_requests, paths["verification_requests"])
@@ -52,14 +58,19 @@ def run_top_up_apply(spark: SparkSession, root: str, out_dir: str, now: datetime
 
 
 def run_drain(spark: SparkSession, root: str, responses_root: str | None, out_dir: str, now: datetime,
-              policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+              policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None, force: bool = False,
+              stamp_without_id: bool = True) -> dict[str, str]:
     """The drain plan (removal requests, stamped state, outcome counts) and, given responses, its apply half.
 
-    ``responses_root`` holds the ``api_responses`` of the removals; when it
+    With an empty queue the whole export is checked instead, and with ``force`` every lead in it, however
+    recently it was checked. ``responses_root`` holds the ``api_responses`` of the removals; when it
     is None only the plan half runs.
     """
     t = Tables(spark, root, earlier=earlier)
-    plan = plan_drain(t.state, t.campaigns, t.pages, now, policy)
+    if force or due_rows(t.state, t.campaigns, now, policy.recheck_hours).isEmpty():
+        plan = apply_full_check(full_check(t.pages, t.state, t.campaigns, now, force, policy), t.state, now, policy)
+    else:
+        plan = plan_drain(t.state, t.campaigns, t.pages, now, policy, stamp_without_id)
     paths = {"removals": f"{out_dir}/removals", "checked_state": f"{out_dir}/checked_state",
              "outcomes": f"{out_dir}/outcomes"}
     write_snapshot(plan.removals, paths["removals"])
@@ -102,6 +113,64 @@ def run_verify(spark: SparkSession, root: str, out_dir: str, now: datetime,
     return paths
 
 
+def run_settle(spark: SparkSession, root: str, out_dir: str, now: datetime,
+               policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Stores all answers of the verifier and blocks the addresses of removed invalid leads."""
+    t = Tables(spark, root, earlier=earlier)
+    settled = settle_answers(t.state, t.verdicts, t.responses, t.blocked, now, policy)
+    return _write({"lead_state": settled.next_state, "blocked_addresses": settled.next_blocked}, out_dir)
+
+
+def run_dispatch(spark: SparkSession, root: str, out_dir: str, now: datetime,
+                 policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Writes every check and removal that is due, and the state that records them."""
+    sent = dispatch_verifications(Tables(spark, root, earlier=earlier).state, now, policy)
+    return _write({"verification_dispatch": sent.requests, "lead_state": sent.next_state}, out_dir)
+
+
+def run_lookups(spark: SparkSession, root: str, out_dir: str, now: datetime,
+                policy: Policy = DEFAULT_POLICY, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Settles the lookups of a drain run: removal requests, check times and counts per outcome."""
+    t = Tables(spark, root, earlier=earlier)
+    checked = apply_lookups(settle_lookups(t.lookups, now, policy), t.state, policy)
+    return _write({"removals": checked.removals, "lead_state": checked.next_state, "outcomes": checked.outcomes}, out_dir)
+
+
+def run_all_cycles(spark: SparkSession, root: str, out_dir: str, now: datetime, policy: Policy = DEFAULT_POLICY,
+                   earlier: Mapping[str, str] | None = None, skip_tracked: bool = True) -> dict[str, str]:
+    """Top-up, drain and verification in turn, each on the tables that the one before left.
+
+    Returns the newest path of every table that changed, to be given as ``earlier`` to the next call. Failed requests are added to the
+    error log under the ids that they always get, unless it has them.
+    """
+    t = Tables(spark, root, earlier=earlier)
+    enrolled = apply_top_up(t.responses, t.state, now, policy, skip_tracked)
+    newest = dict(earlier or {}) | _write({"lead_state": enrolled.next_state, "verification_requests": enrolled.verification_requests}, f"{out_dir}/top_up")
+    drained = run_drain(spark, root, root, f"{out_dir}/drain", now, policy, newest, stamp_without_id=False)
+    newest |= {name: drained[name] for name in ("lead_state", "lead_history", "suppressions", "removals", "outcomes")}
+    newest |= run_settle(spark, root, f"{out_dir}/verify", now, policy, newest)
+    failed = dead_letters_from_failures(t.responses).dropDuplicates(["id"])
+    failed = failed.join(t.dead_letters.select("id"), "id", "left_anti").select(*t.dead_letters.columns)
+    return newest | _write({"dead_letters": t.dead_letters.unionByName(failed)}, out_dir)
+
+
+def run_reset(spark: SparkSession, root: str, out_dir: str, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Empties the tracked state, history and error log, and keeps suppressions and blocks.
+
+    The old tables stay as they are. The next run sees the reset once it is given the returned paths, which are
+    only returned when all tables are written.
+    """
+    t = Tables(spark, root, earlier=earlier)
+    after = reset_tables(t)
+    return _write(after | {"report": reset_report({name: t.read(name) for name in after}, after)}, out_dir)
+
+
+def _write(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
+    for name, table in tables.items():
+        write_snapshot(table, f"{out_dir}/{name}")
+    return {name: f"{out_dir}/{name}" for name in tables}
+
+
 def run_status_stream(spark: SparkSession, root: str, out_dir: str, now: datetime,
                       max_files_per_trigger: int | None = None) -> dict[str, str]:
     """Runs the webhook status stream, applying every micro-batch to the state, history and suppression tables.

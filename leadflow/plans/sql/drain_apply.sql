@@ -6,7 +6,7 @@ WITH due AS (
     AND (s.last_drain_check IS NULL OR s.last_drain_check <= TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 24 HOUR)
 ), q AS (
   SELECT *, row_number() OVER (ORDER BY coalesce(last_drain_check, TIMESTAMPTZ '1970-01-01 00:00:00+00'),
-                                        email NULLS FIRST, lead_id NULLS FIRST) AS qpos
+                                        email NULLS FIRST, lead_id NULLS FIRST, campaign_id NULLS LAST) AS qpos
   FROM due
 ), top AS (SELECT * FROM q WHERE qpos <= 50),
 queued AS (

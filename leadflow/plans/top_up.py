@@ -109,9 +109,17 @@ def confirmed_enrolments(responses: DataFrame) -> DataFrame:
     return latest.select(F.col("_addr").alias("email"), "campaign_id", "lead_id")
 
 
-def apply_top_up(responses: DataFrame, state: DataFrame, now: datetime, policy: Policy = DEFAULT_POLICY) -> TopUpApply:
-    """New active rows for confirmed enrolments, with verification started where the gate allows."""
+def apply_top_up(responses: DataFrame, state: DataFrame, now: datetime, policy: Policy = DEFAULT_POLICY,
+                 skip_tracked: bool = False) -> TopUpApply:
+    """New active rows for confirmed enrolments, with verification started where the gate allows.
+
+    With ``skip_tracked``, enrolments that ``state`` has by address and lead id are left out, so that a run can
+    read answers again that an earlier one has recorded.
+    """
     confirmed = confirmed_enrolments(responses)
+    if skip_tracked:
+        known = state.select(clean_email("email").alias("_k_email"), F.col("lead_id").alias("_k_id"))
+        confirmed = confirmed.join(known, (confirmed["email"] == known["_k_email"]) & (confirmed["lead_id"] == known["_k_id"]), "left_anti")
     gated = verification_gate(confirmed, state, now, policy.gate_recent_seconds, policy.gate_max_attempts)
     now_ts = ts_lit(now)
     verify = F.col("verify")

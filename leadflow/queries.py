@@ -23,11 +23,16 @@ from leadflow.operators.mutations import evolve_state
 from leadflow.plans.drain import apply_drain, plan_drain
 from leadflow.plans.manual import manual_reply_addresses
 from leadflow.plans.manual import manual_reply_fix as fix_manual_replies
+from leadflow.plans.lookups import full_check, settle_lookups
+from leadflow.plans.runs import run_all_cycles as run_cycles
+from leadflow.plans.settle import dispatch_verifications
+from leadflow.plans.settle import settle_verifications as settle_answers
 from leadflow.plans.top_up import apply_top_up, plan_top_up
 from leadflow.plans.verify import deletion_cycle as run_deletions
 from leadflow.plans.verify import verification_poll as poll_verifications
 from leadflow.session import ensure_checkpoint_dir, new_run_dir
-from leadflow.sources.tables import Tables, table_path
+from leadflow.sources.setup import reset_report, reset_tables
+from leadflow.sources.tables import Tables, read_path, table_path
 from leadflow.streaming import jobs as streams
 
 LEAD_COLUMNS = ["platform_domain", "email", "merchant_name", "estimated_sales_yearly", "klaviyo_installed_at"]
@@ -493,8 +498,58 @@ def upgrade_state_schema(spark: SparkSession, root: str) -> DataFrame:
                                     "verification_credits_used", "last_drain_check")
 
 
+def settle_verifications(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every tracked row with the verifier's newest answer stored."""
+    t = Tables(spark, root)
+    return settle_answers(t.state, t.verdicts, t.responses, t.blocked, now, policy).next_state.select(
+        "email", "campaign_id", "lead_id", "status", "updated_at", "verification_status", "verification_attempts",
+        "verification_credits_used", "verified_at", "deletion_status", "deletion_attempts")
+
+
+def verification_dispatch(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """All checks and removals that are due, in batches, longest waiting first."""
+    return dispatch_verifications(Tables(spark, root).state, now, policy).requests
+
+
+def settle_drain_lookups(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What each looked-up lead's newest lookup says; a failed one drains nothing."""
+    return settle_lookups(Tables(spark, root).lookups, now, policy)
+
+
+def full_drain_check(spark: SparkSession, root: str, now: datetime = AS_OF, force: bool = False, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Finished leads of the whole export, as checked when the drain queue is empty or a check is forced."""
+    t = Tables(spark, root)
+    return full_check(t.pages, t.state, t.campaigns, now, force, policy).filter("should_drain").select("lead_id", "email", "campaign_id", "reason")
+
+
+def run_all_cycles(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The tracked state after a top-up, a drain and a verification run, each on the tables of the one before."""
+    newest = run_cycles(spark, root, new_run_dir(spark, "cycles"), now, policy, skip_tracked=False)
+    return read_path(spark, newest["lead_state"], "lead_state").select(
+        "email", "campaign_id", "lead_id", "status", "added_at", "updated_at", "last_drain_check", "verification_status",
+        "verification_attempts", "deletion_status")
+
+
+def reset_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each table before and after a reset of the tracking, which keeps suppressions and blocks."""
+    t = Tables(spark, root)
+    after = reset_tables(t)
+    return reset_report({name: t.read(name) for name in after}, after)
+
+
+def ready_merchants(spark: SparkSession, root: str, now: datetime = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Shops of the merchant directory that may be enrolled now."""
+    t = Tables(spark, root)
+    return elig.ready_merchants(t.merchants, t.state, t.history, t.dnc, now, policy.segment_threshold, policy.cooldown_days)
+
+
 # ---------------------------------------------------------------- streams
 
+def stream_bounce_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The first sliding day in which each campaign's bounce rate reached each level."""
+    return streams.stream_bounce_alerts(spark, table_path(root, "lead_events"), new_run_dir(spark, "bounce-alerts"))
+
+
 def stream_status_events(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_status_events(spark, table_path(root, "lead_events"), new_run_dir(spark, "status-events"))
 

@@ -4,22 +4,26 @@
 does not exist yet and never touches one that does. The settings table
 holds key and value text; ``policy_from_settings`` reads the segment
 threshold from it and falls back to the default when the row is missing,
-so a missing row can never empty the ready pool.
+so a missing row can never empty the ready pool. ``reset_tables`` starts the tracking
+afresh without lifting any suppression.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.config import DEFAULT_POLICY, Policy
-from leadflow.sources.tables import SCHEMAS, schema_of, table_path
+from leadflow.sources.tables import SCHEMAS, Tables, schema_of, table_path
 
 SETTINGS_TABLE = "config"
 SETTINGS_SCHEMA = "key STRING, value STRING"
 THRESHOLD_KEY = "segment_threshold"
+# Tables that a reset empties, and those that stay in force.
+TRACKING_TABLES = ("lead_state", "lead_history", "dead_letters")
+KEPT_TABLES = ("suppressions", "blocked_addresses")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,3 +59,19 @@ def policy_from_settings(spark: SparkSession, root: str, base: Policy = DEFAULT_
     if row is None or row["v"] is None:
         return base
     return replace(base, segment_threshold=int(row["v"]))
+
+
+def reset_tables(t: Tables) -> dict[str, DataFrame]:
+    """The next version of every table that a reset concerns: tracking tables without rows, the others as they are."""
+    emptied = {name: t.read(name).filter(F.lit(False)) for name in TRACKING_TABLES}
+    return emptied | {name: t.read(name) for name in KEPT_TABLES}
+
+
+def reset_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """``rows_before`` and ``rows_after`` of each table."""
+    out = None
+    for name in before:
+        old, new = (df.agg(F.count("*").alias(column)) for df, column in ((before[name], "rows_before"), (after[name], "rows_after")))
+        row = old.crossJoin(new).select(F.lit(name).alias("table_name"), "rows_before", "rows_after")  # one row each
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -63,6 +63,13 @@ SCHEMAS: dict[str, str] = {
         f"fetched_at TIMESTAMP, items ARRAY<{ITEM_STRUCT}>, "
         "next_starting_after STRING"
     ),
+    "lead_lookups": (
+        "response_id bigint, run_id string, seq bigint, ts timestamp, lead_id string, campaign_id string, status_code int, "
+        "text string"
+    ),
+    "merchants": (
+        "domain string, contact_email string, verified boolean, annual_revenue bigint, location string, country_code string"
+    ),
     "api_responses": (
         "response_id BIGINT, run_id STRING, seq BIGINT, ts TIMESTAMP, phase STRING, email STRING, "
         "lead_id STRING, campaign_id STRING, status_code INT, text STRING"
@@ -95,7 +102,7 @@ OPTIONAL_COLUMNS: dict[str, set[str]] = {
 # Columns that partition a stored table; they are kept where present, so that filters on them skip whole folders.
 PARTITION_COLUMNS: dict[str, str] = {"dead_letters": "date"}
 # Tables of which a run writes a whole next version.
-VERSIONED = ("lead_state", "lead_history", "suppressions", "blocked_addresses")
+VERSIONED = ("lead_state", "lead_history", "suppressions", "blocked_addresses", "dead_letters")
 
 
 def schema_of(name: str) -> StructType:
@@ -199,6 +206,14 @@ class Tables:
     def responses(self) -> DataFrame:
         return self.read("api_responses")
 
+    @cached_property
+    def lookups(self) -> DataFrame:
+        return self.read("lead_lookups")
+
+    @cached_property
+    def merchants(self) -> DataFrame:
+        return self.read("merchants")
+
     @cached_property
     def run_inventory(self) -> DataFrame:
         return self.read("run_inventory")
