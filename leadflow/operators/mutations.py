@@ -344,12 +344,15 @@ def apply_statuses(state: DataFrame, latest: DataFrame, now: datetime) -> DataFr
 def apply_current_verdicts(state: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of each (lower-trimmed address, lead id) take its current verdict, catch-all flag, credits and time.
 
-    The attempt counter is left alone, so re-applying the same answers
-    changes nothing.
+    Only an answer newer than the row's counts, or one of the same time that ends a pending check. The attempt
+    counter is left alone. So answers can be applied again and in any order.
     """
     changes = current.select(F.col("email").alias("_c_addr"), F.col("lead_id").alias("_c_id"),
                              F.col("verdict").alias("_c_v"), F.col("catch_all").alias("_c_ca"),
                              F.col("credits").alias("_c_cr"), F.col("checked_at").alias("_c_at"))
-    return update_rows(state, changes, [(clean_email("email"), "_c_addr"), (F.col("lead_id"), "_c_id")], {
-        "verification_status": F.col("_c_v"), "verification_catch_all": F.col("_c_ca"),
-        "verification_credits_used": F.col("_c_cr"), "verified_at": F.col("_c_at")})
+    new = {"verification_status": F.col("_c_v"), "verification_catch_all": F.col("_c_ca"),
+           "verification_credits_used": F.col("_c_cr"), "verified_at": F.col("_c_at")}
+    ends_check = (F.col("verified_at") == F.col("_c_at")) & (F.col("verification_status") == "pending") & (F.col("_c_v") != "pending")
+    newer = F.col("verified_at").isNull() | (F.col("verified_at") < F.col("_c_at")) | F.coalesce(ends_check, F.lit(False))
+    return update_rows(state, changes, [(clean_email("email"), "_c_addr"), (F.col("lead_id"), "_c_id")],
+                       {name: F.when(newer, value).otherwise(F.col(name)) for name, value in new.items()})

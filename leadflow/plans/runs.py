@@ -29,8 +29,9 @@ from leadflow.plans.settle import settle_verifications as settle_answers
 from leadflow.plans.sinks import append_dead_letters, write_requests, write_snapshot
 from leadflow.plans.top_up import apply_top_up, plan_top_up
 from leadflow.plans.verify import deletion_cycle, verification_poll
+from leadflow.sources.buckets import SUFFIX
 from leadflow.sources.setup import reset_report, reset_tables
-from leadflow.sources.tables import Tables
+from leadflow.sources.tables import Tables, state_buckets
 from leadflow.streaming import jobs as streams
 
 
@@ -209,18 +210,26 @@ def run_status_stream(spark: SparkSession, root: str, out_dir: str, now: datetim
     return {name: f"{folder(last)}/{name}" for name in ("latest_status", "lead_state", "lead_history", "suppressions")}
 
 
-def run_verification_stream(spark: SparkSession, root: str, out_dir: str, now: datetime) -> dict[str, str]:
-    """Runs the verifier answer stream, then writes the next state and the retry requests.
+def run_verification_stream(spark: SparkSession, root: str, out_dir: str, now: datetime,
+                            max_files_per_trigger: int | None = None, buckets: int = 64) -> dict[str, str]:
+    """Runs the verifier answer stream, storing the verdicts of every micro-batch, then writes the retry requests.
 
-    Every call writes its tables to a folder of its own; rerunning with the
+    The state lies in ``buckets`` by address under ``out_dir``. A batch reads its own answers and rewrites the buckets of
+    their addresses; after each batch the state can be read. A replayed batch changes nothing, and rerunning with the
     same ``out_dir`` reads only new answer files.
     """
     t = Tables(spark, root)
-    current = streams.stream_verifications(spark, t.path("verification_results"), f"{out_dir}/stream", now)
-    run_dir = f"{out_dir}/runs/{uuid.uuid4().hex}"
-    paths = {name: f"{run_dir}/{name}" for name in ("verdicts", "lead_state", "retry_requests")}
-    write_snapshot(current, paths["verdicts"])
-    current = spark.read.parquet(paths["verdicts"])
-    write_snapshot(apply_current_verdicts(t.state, current), paths["lead_state"])
-    write_snapshot(streams.retry_requests(current), paths["retry_requests"])
-    return paths
+    work_dir, path = f"{out_dir}/stream", f"{out_dir}/lead_state{SUFFIX}"
+    state = state_buckets(spark, path)
+    if not state.exists():
+        state.create(t.state, buckets)
+
+    def apply(batch_id: int) -> None:
+        answers = streams.answer_log(spark, work_dir).filter(F.col(streams.BATCH_COLUMN) == batch_id).drop(streams.BATCH_COLUMN)
+        newest = streams.current_verdicts(answers, now)
+        state.update(newest, F.col("email"), lambda rows: apply_current_verdicts(rows, newest))
+
+    current = streams.stream_verifications(spark, t.path("verification_results"), work_dir, now, max_files_per_trigger, after_batch=apply)
+    written = _write({"verdicts": current}, f"{out_dir}/runs/{uuid.uuid4().hex}")
+    retries = streams.retry_requests(spark.read.parquet(written["verdicts"]))
+    return written | _write({"retry_requests": retries}, written["verdicts"].rpartition("/")[0]) | {"lead_state": path}

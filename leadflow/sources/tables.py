@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadflow.functions.columns import clean_email
 from leadflow.session import use_utc
+from leadflow.sources.buckets import SUFFIX, BucketedTable
 
 ITEM_STRUCT = (
     "STRUCT<id: STRING, email: STRING, campaign: STRING, campaign_id: STRING, status: INT, "
@@ -149,6 +151,11 @@ def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet", a
     return conform(spark.read.format(fmt).load(path), name, allow_missing=allow_missing)
 
 
+def state_buckets(spark: SparkSession, path: str) -> BucketedTable:
+    """The tracked state in buckets by address, under a path that ends in ``SUFFIX``."""
+    return BucketedTable(spark, path, schema_of("lead_state"), clean_email("email"))
+
+
 class Tables:
     """Lazy, typed access to the tables stored under one folder.
 
@@ -164,6 +171,8 @@ class Tables:
 
     def read(self, name: str, allow_missing: bool = False) -> DataFrame:
         if name in self.newer:
+            if self.newer[name].endswith(SUFFIX):
+                return state_buckets(self.spark, self.newer[name]).read()
             return read_path(self.spark, self.newer[name], name, allow_missing=allow_missing)
         return read_table(self.spark, self.root, name, self.fmt, allow_missing=allow_missing)
 
