@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.shared import materialise
-from leadflow.llm.tokens import encoder
+from leadflow.llm.tokens import Encoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
 
@@ -117,7 +117,7 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 def _pieces(tokenizer: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
-        encode = encoder(tokenizer).encode
+        encode = Encoder(tokenizer).encode
         for batch in batches:
             for row, ids, bounds in encode(batch.column("text"), end_id):
                 total = np.diff(bounds)
@@ -196,7 +196,7 @@ def filled_sequences(docs: DataFrame, places: DataFrame, tokenizer: str, end_id:
     """The ids of every sequence, from documents with distinct ids and their places: ``sequence_id`` and ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = Encoder(tokenizer).encode
         for batch in batches:
             for row, ids, bounds in encode(batch.column("text"), end_id):
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))

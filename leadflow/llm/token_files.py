@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.tokens import encoder
+from leadflow.llm.tokens import Encoder
 
 BLOCK_IDS = 1 << 16
 #: A segment is closed once it has so many ids.
@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment, start = TaskContext.get().partitionId(), 0, 0
-        encode, ids, docs, ends, size = encoder(tokenizer).encode, [], [], [], 0
+        encode, ids, docs, ends, size = Encoder(tokenizer).encode, [], [], [], 0
 
         def row() -> pa.RecordBatch:
             planes, plane_ends = to_planes(np.concatenate(ids))

@@ -8,7 +8,6 @@ places, one after another. Most parts are frequent words; their ids are kept in
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -41,14 +40,11 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=1)
-def encoder(spec: str) -> Encoder:
-    """The encoder of this process, which keeps its table from task to task."""
-    return Encoder(spec)
-
-
 class Encoder:
-    """Encodes columns of texts; adds no special tokens of its own."""
+    """Encodes columns of texts; adds no special tokens of its own.
+
+    It takes about 100 MB, so tasks make their own: worker processes outlive them and go on to other stages.
+    """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)

@@ -96,6 +96,8 @@ def blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         end = min(max(end, at + 1), at + (1 << ROW_BITS) - 1, n)
         yield at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end
+    # Arrow keeps the memory of earlier columns for later ones, in a process that outlives its task.
+    pa.default_memory_pool().release_unused()
 
 
 def words(column: pa.Array, lower: bool = False, plain: bool = False, letters: bool = False) -> Iterator[Words]:
