@@ -216,7 +216,8 @@ def run_verification_stream(spark: SparkSession, root: str, out_dir: str, now: d
 
     The state lies in ``buckets`` by address under ``out_dir``. A batch reads its own answers and rewrites the buckets of
     their addresses; after each batch the state can be read. A replayed batch changes nothing, and rerunning with the
-    same ``out_dir`` reads only new answer files.
+    same ``out_dir`` reads only new answer files. ``lead_state`` is a plain copy of the last version for other runs;
+    ``state_buckets`` given in its place as ``earlier["lead_state"]`` is read without one.
     """
     t = Tables(spark, root)
     work_dir, path = f"{out_dir}/stream", f"{out_dir}/lead_state{SUFFIX}"
@@ -232,4 +233,5 @@ def run_verification_stream(spark: SparkSession, root: str, out_dir: str, now: d
     current = streams.stream_verifications(spark, t.path("verification_results"), work_dir, now, max_files_per_trigger, after_batch=apply)
     written = _write({"verdicts": current}, f"{out_dir}/runs/{uuid.uuid4().hex}")
     retries = streams.retry_requests(spark.read.parquet(written["verdicts"]))
-    return written | _write({"retry_requests": retries}, written["verdicts"].rpartition("/")[0]) | {"lead_state": path}
+    tables = {"retry_requests": retries, "lead_state": state.read()}
+    return written | _write(tables, written["verdicts"].rpartition("/")[0]) | {"state_buckets": path}

@@ -74,7 +74,8 @@ def test_verdicts_are_stored_batch_by_batch(spark, small_root):
     assert got == rows_of(apply_current_verdicts(state, current)) != rows_of(state)
     assert jobs.answer_log(spark, f"{out}/stream").select(jobs.BATCH_COLUMN).distinct().count() > 1
     # The same answers again, from another stream, change nothing.
-    table = state_buckets(spark, paths["lead_state"])
+    table = state_buckets(spark, paths["state_buckets"])
+    assert rows_of(Tables(spark, root, earlier={"lead_state": paths["state_buckets"]}).state) == got
     table.update(current, F.col("email"), lambda rows: apply_current_verdicts(rows, current))
     assert rows_of(table.read()) == got
     assert rows_of(Tables(spark, root, earlier=run_verification_stream(spark, root, out, AS_OF + timedelta(hours=1))).state) == got
