@@ -22,14 +22,17 @@ from leadflow.operators.drain import due_rows
 from leadflow.operators.mutations import (append_history, append_suppressions, apply_current_verdicts,
                                           apply_statuses, history_rows, unsubscribe_rows)
 from leadflow.operators.responses import dead_letters_from_failures
+from leadflow.operators.reply_model import learn_replies
 from leadflow.plans.drain import apply_drain, plan_drain
 from leadflow.plans.lookups import apply_full_check, apply_lookups, full_check, settle_lookups
+from leadflow.plans.repair import ADOPTED_FIELDS, adopt_untracked, merge_duplicates, replay_failures, restore_auto_replied
 from leadflow.plans.settle import dispatch_verifications
 from leadflow.plans.settle import settle_verifications as settle_answers
 from leadflow.plans.sinks import append_dead_letters, write_requests, write_snapshot
 from leadflow.plans.top_up import apply_top_up, plan_top_up
 from leadflow.plans.verify import deletion_cycle, verification_poll
 from leadflow.sources.buckets import SUFFIX
+from leadflow.sources.export import flatten_pages
 from leadflow.sources.setup import reset_report, reset_tables
 from leadflow.sources.tables import Tables, state_buckets
 from leadflow.streaming import jobs as streams
@@ -137,6 +140,39 @@ def run_lookups(spark: SparkSession, root: str, out_dir: str, now: datetime,
     return _write({"removals": checked.removals, "lead_state": checked.next_state, "outcomes": checked.outcomes}, out_dir)
 
 
+def run_adoption(spark: SparkSession, root: str, out_dir: str, now: datetime, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Starts tracking exported leads that the state lacks."""
+    t = Tables(spark, root, earlier=earlier)
+    adopted = adopt_untracked(t.state, flatten_pages(t.pages, fields=ADOPTED_FIELDS), now)
+    return _write({"adopted": adopted.rows, "lead_state": adopted.next_state}, out_dir)
+
+
+def run_merge(spark: SparkSession, root: str, out_dir: str, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Merges repeated enrolments of the tracked state."""
+    merged = merge_duplicates(Tables(spark, root, earlier=earlier).state)
+    return _write({"merged": merged.report, "lead_state": merged.next_state}, out_dir)
+
+
+def run_replay(spark: SparkSession, root: str, out_dir: str, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Writes one request per failed operation that is worth another try, and apart from them those that a person must see."""
+    t = Tables(spark, root, earlier=earlier)
+    replay = replay_failures(t.dead_letters, t.responses)
+    return _write({"replay_requests": replay.requests, "review": replay.review}, out_dir)
+
+
+def run_restore(spark: SparkSession, root: str, out_dir: str, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Writes the enrolment requests of leads that only automatic replies had taken out, and the history without their replies."""
+    t = Tables(spark, root, earlier=earlier)
+    restored = restore_auto_replied(t.state, t.events, t.dnc, t.blocked, t.history)
+    return _write({"restored": restored.leads, "enrolment_requests": restored.requests, "lead_history": restored.next_history}, out_dir)
+
+
+def run_reply_model(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Writes the model that tells automatic replies (``reply_model``), its verdicts on past ones and its recall per type."""
+    model = learn_replies(Tables(spark, root).events)
+    return _write({"judged_replies": model.judged, "reply_model": model.weights, "reply_recall": model.recall}, out_dir)
+
+
 def run_all_cycles(spark: SparkSession, root: str, out_dir: str, now: datetime, policy: Policy = DEFAULT_POLICY,
                    earlier: Mapping[str, str] | None = None, skip_tracked: bool = True) -> dict[str, str]:
     """Top-up, drain and verification in turn, each on the tables that the one before left.

@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 
 from leadflow.config import AS_OF, DEFAULT_POLICY, Policy
 from leadflow.functions.columns import non_empty, ts_lit
-from leadflow.operators import drain, errors, inventory, reconcile, reports, responses, text, validation, verification
+from leadflow.operators import drain, errors, inventory, journeys, reconcile, reply_model, reports, responses, text, validation, verification
 from leadflow.operators import eligibility as elig
 from leadflow.sources.export import ITEM_FIELDS, flatten_pages, ingest_pages, latest_items
 from leadflow.operators.mutations import evolve_state
 from leadflow.plans.drain import apply_drain, plan_drain
 from leadflow.plans.manual import manual_reply_addresses
 from leadflow.plans.manual import manual_reply_fix as fix_manual_replies
+from leadflow.plans import repair
 from leadflow.plans.lookups import full_check, settle_lookups
 from leadflow.plans.runs import run_all_cycles as run_cycles
 from leadflow.plans.settle import dispatch_verifications
@@ -543,6 +544,61 @@ def ready_merchants(spark: SparkSession, root: str, now: datetime = AS_OF, polic
     return elig.ready_merchants(t.merchants, t.state, t.history, t.dnc, now, policy.segment_threshold, policy.cooldown_days)
 
 
+# ---------------------------------------------------------------- what became of enrolled leads
+
+def enrolment_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's enrolments per campaign, and how many were mailed, opened, clicked, replied, bounced or unsubscribed."""
+    t = Tables(spark, root)
+    return journeys.enrolment_cohorts(t.state, t.events)
+
+
+def sends_after_optout(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that were still mailed after they unsubscribed or were suppressed."""
+    t = Tables(spark, root)
+    return journeys.sends_after_optout(t.events, t.dnc)
+
+
+def inventory_history(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    """Leads in sequence per campaign on every day."""
+    return journeys.inventory_history(Tables(spark, root).state, now)
+
+
+def verdict_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Bounces and replies of all sends, by the verdict known when each was sent."""
+    t = Tables(spark, root)
+    return journeys.verdict_outcomes(t.events, t.verdicts)
+
+
+def learn_auto_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Every reply with the probability that it is automatic, judged by what replies of other addresses taught."""
+    return reply_model.learn_replies(Tables(spark, root).events).judged.select("event_id", "email", "labelled", "probability", "automatic")
+
+
+# ---------------------------------------------------------------- mending the tracked state
+
+def adopt_untracked_leads(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    """Exported leads that nothing tracks, as new state rows."""
+    t = Tables(spark, root)
+    return repair.adopt_untracked(t.state, flatten_pages(t.pages, fields=repair.ADOPTED_FIELDS), now).rows
+
+
+def merge_duplicate_state(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated enrolments merged into one row per address and campaign."""
+    return repair.merge_duplicates(Tables(spark, root).state).report
+
+
+def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each failed operation has succeeded since, is to be repeated or needs a person."""
+    t = Tables(spark, root)
+    return repair.replay_failures(t.dead_letters, t.responses).operations
+
+
+def restore_auto_replied(spark: SparkSession, root: str) -> DataFrame:
+    """Leads to put back into their sequence, as only automatic replies came from them."""
+    t = Tables(spark, root)
+    return repair.restore_auto_replied(t.state, t.events, t.dnc, t.blocked, t.history).leads
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_bounce_alerts(spark: SparkSession, root: str) -> DataFrame:
