@@ -109,23 +109,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     rows_of = rows_of.groupby(["bits", *known], as_index=False).size()
     counts, fold = rows_of["size"].to_numpy(float), rows_of["fold"].to_numpy()
     width = -(-len(chosen) // 8)
-    x = np.unpackbits(np.frombuffer(b"".join(rows_of["bits"]), np.uint8).reshape(len(rows_of), width), axis=1)[:, : len(chosen)].astype(np.float32)
-    weights = []
+    x = np.unpackbits(np.frombuffer(b"".join(rows_of["bits"]), np.uint8).reshape(len(rows_of), width), axis=1)[:, : len(chosen)]
+    weights, before = [], np.zeros((len(x), 0), dtype=np.float32)
     for i in range(len(categories)):
         y = rows_of[f"label_{i}"].to_numpy(float)
 
-        def fitted(rest: np.ndarray, part: int, i=i, x=x, y=y, start=None) -> np.ndarray:
+        def fitted(rest: np.ndarray, part: int, i=i, before=before, y=y, start=None) -> np.ndarray:
             """Weights for all columns; words that don't tell in these rows have none."""
             used = np.concatenate([tells[:, i, part], np.ones(i + 1, dtype=bool)])
             out = np.zeros(len(used))
-            out[used] = fit_logistic(x[rest][:, used[:-1]], y[rest], PENALTY, counts=counts[rest], start=None if start is None else start[used])
+            design = np.column_stack([x[np.ix_(rest, tells[:, i, part])], before[rest]])
+            out[used] = fit_logistic(design, y[rest], PENALTY, counts=counts[rest], start=None if start is None else start[used])
             return out
 
         whole, unseen = fitted(np.ones(len(x), dtype=bool), FOLDS), np.zeros(len(x))
         for k in range(FOLDS):
-            unseen[fold == k] = predict(x[fold == k], fitted(fold != k, k, start=whole))
+            unseen[fold == k] = predict(np.column_stack([x[fold == k], before[fold == k]]), fitted(fold != k, k, start=whole))
         weights.append(whole)
-        x = np.column_stack([x, unseen])
+        before = np.column_stack([before, unseen]).astype(np.float32)
     return ToxicityModel(tuple(categories), chosen, tuple(weights))
 
 
